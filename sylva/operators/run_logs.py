@@ -49,10 +49,12 @@ def run_log_timings(lines: DataFrame) -> DataFrame:
     ``|bench|<cores>|<stage>|<ms>`` has five fields and ``|bench|<stage>|<ms>``
     four; other field counts are skipped.  Non-digit cores or times are NULL.
     """
-    bench = with_text(lines).where(F.col("text").startswith(MARK + "bench|"))
+    bench = _once(
+        with_text(lines).where(F.col("text").startswith(MARK + "bench|")).select("run_file", "line_no", "text")
+    )
     parts = F.split("text", r"\|", -1)
     n = F.size(parts)
-    rows = bench.where(n.isin(4, 5)).select(
+    return bench.where(n.isin(4, 5)).select(
         "run_file",
         "line_no",
         F.when(n == 5, digits_to(F.get(parts, 2), "int")).alias("cores"),
@@ -61,7 +63,6 @@ def run_log_timings(lines: DataFrame) -> DataFrame:
             "elapsed_ms"
         ),
     )
-    return _once(rows)
 
 
 def scaling_report(timings: DataFrame) -> DataFrame:
@@ -130,16 +131,17 @@ def run_accuracy_report(lines: DataFrame) -> DataFrame:
 def run_tree_sizes(lines: DataFrame) -> DataFrame:
     """Depth and node count of every printed tree summary."""
     pattern = r"of depth ([0-9]+) with ([0-9]+) nodes"
-    dumps = with_text(lines).where(
-        F.col("text").startswith(MARK + "model.toDebugString|") & F.col("text").rlike(pattern)
+    dumps = _once(
+        with_text(lines)
+        .where(F.col("text").startswith(MARK + "model.toDebugString|") & F.col("text").rlike(pattern))
+        .select("run_file", "line_no", "text")
     )
-    rows = dumps.select(
+    return dumps.select(
         "run_file",
         "line_no",
         F.regexp_extract("text", pattern, 1).try_cast("int").alias("depth"),
         F.regexp_extract("text", pattern, 2).try_cast("int").alias("nodes"),
     )
-    return _once(rows)
 
 
 # An importance pair: a decimal or scientific number, a comma, a feature name.
@@ -156,7 +158,7 @@ def run_feature_importance(lines: DataFrame) -> DataFrame:
     to the tree; rank is the order of the lines within a run and model.
     """
     text = with_text(lines)
-    pairs = _once(text.where(F.col("text").rlike(IMPORTANCE_PATTERN))).select(
+    pairs = _once(text.where(F.col("text").rlike(IMPORTANCE_PATTERN)).select("run_file", "line_no", "text")).select(
         "run_file",
         "line_no",
         F.regexp_extract("text", IMPORTANCE_PATTERN, 1).try_cast("double").alias("importance"),

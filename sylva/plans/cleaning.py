@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sylva import presets as P
 from sylva.operators import observations as obs
+from sylva.plans.common import (
+    CLEAN_CTE_SQL,
+    CURRENT_CTE_SQL,
+    OBSERVATION_REASONS_SQL,
+    invalid_sql,
+    set_count_sql,
+)
 from sylva.plans.common import current as current_cells
 from sylva.plans.common import feed, output_dir
 from sylva.workspace import write_table
@@ -50,3 +57,79 @@ def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of the wide table as the CSV loader produces it, every line kept."""
     return obs.table_profile(obs.loaded_wide(feed(spark, data_dir)))
+
+
+# SQL statements computing the same results, for checks against DuckDB.
+
+DISTINCT_LINES_SQL = "SELECT DISTINCT * FROM cover_observations"
+
+CURRENT_CELLS_SQL = f"WITH {CURRENT_CTE_SQL} SELECT * FROM current_rows"
+
+QUARANTINED_LINES_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM cover_observations),
+r AS (SELECT obs_id, loaded_at, source_file, {OBSERVATION_REASONS_SQL} AS reasons FROM d)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
+CLEAN_CELLS_SQL = f"WITH {CLEAN_CTE_SQL} SELECT * FROM clean"
+
+LINES_PER_FILE_SQL = """
+WITH g AS (SELECT *, count(*) AS copies FROM cover_observations GROUP BY ALL),
+m AS (
+  SELECT source_file, obs_id, copies,
+         CASE WHEN loaded_at < max(loaded_at) OVER (PARTITION BY obs_id) THEN 1 ELSE 0 END AS superseded
+  FROM g
+)
+SELECT source_file,
+       CAST(sum(copies) AS BIGINT) AS line_rows,
+       CAST(count(*) AS BIGINT) AS distinct_rows,
+       CAST(sum(copies) - count(*) AS BIGINT) AS repeated_rows,
+       CAST(count(DISTINCT obs_id) AS BIGINT) AS cells,
+       CAST(sum(superseded) AS BIGINT) AS superseded_rows
+FROM m GROUP BY source_file
+"""
+
+
+def _status_sql(cols: list[str]) -> str:
+    n = set_count_sql(cols)
+    return (
+        f"CASE WHEN coalesce({invalid_sql(cols)}, false) THEN 'invalid' "
+        f"WHEN ({n}) = 0 THEN 'none' WHEN ({n}) = 1 THEN 'one' ELSE 'several' END"
+    )
+
+
+ONEHOT_STATUS_COUNTS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM cover_observations),
+s AS (SELECT {_status_sql(P.RAW_REGION_COLS)} AS w, {_status_sql(P.RAW_SOIL_COLS)} AS s FROM d),
+c AS (
+  SELECT 'wilderness' AS grp, w AS status, count(*) AS n FROM s GROUP BY w
+  UNION ALL
+  SELECT 'soil' AS grp, s AS status, count(*) AS n FROM s GROUP BY s
+),
+grid AS (
+  SELECT * FROM (VALUES {", ".join(f"('{g}', '{st}')" for g in ("wilderness", "soil") for st in obs.ONEHOT_STATUSES)})
+  AS t(grp, status)
+)
+SELECT grid.grp, grid.status, CAST(coalesce(c.n, 0) AS BIGINT) AS rows
+FROM grid LEFT JOIN c ON grid.grp = c.grp AND grid.status = c.status
+"""
+
+MISSING_PER_COLUMN_SQL = (
+    "WITH a AS (SELECT "
+    + ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS m{i}" for i, c in enumerate(P.FEED_COLUMNS))
+    + " FROM cover_observations)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, CAST(m{i} AS BIGINT) AS missing_rows, m{i} > 0 AS has_missing FROM a"
+        for i, c in enumerate(P.FEED_COLUMNS)
+    )
+)
+
+WIDE_TABLE_PROFILE_SQL = (
+    "SELECT position, column_name, data_type, "
+    "(SELECT CAST(count(*) AS BIGINT) FROM cover_observations) AS row_count, "
+    f"CAST({len(P.WIDE_COLUMNS)} AS INTEGER) AS column_count FROM (VALUES "
+    + ", ".join(
+        f"({i}, '{c}', '{'double' if c == P.LABEL else 'int'}')" for i, c in enumerate(P.WIDE_COLUMNS)
+    )
+    + ") AS t(position, column_name, data_type)"
+)

@@ -64,3 +64,84 @@ def training_tables(
 
 def release(tables: dict[str, DataFrame]) -> None:
     tables["all"].unpersist()
+
+
+# ---------------------------------------------------------------------------
+# SQL fragments for checking the jobs against an independent engine (DuckDB)
+# over the same tables, registered as views under their table names.
+
+_W = P.RAW_REGION_COLS
+_S = P.RAW_SOIL_COLS
+
+
+def set_count_sql(cols: list[str]) -> str:
+    return " + ".join(f"CAST(coalesce({c} = 1, false) AS INTEGER)" for c in cols)
+
+
+def invalid_sql(cols: list[str]) -> str:
+    return " OR ".join(f"({c} IS NOT NULL AND {c} NOT IN (0, 1))" for c in cols)
+
+
+def group_bad_sql(cols: list[str]) -> str:
+    return f"(({set_count_sql(cols)}) <> 1 OR coalesce({invalid_sql(cols)}, false))"
+
+
+MEASUREMENT_NULL_SQL = " OR ".join(f"{c} IS NULL" for c in P.MEASUREMENTS)
+HILLSHADE_RANGE_SQL = " OR ".join(f"coalesce({c} NOT BETWEEN 0 AND 255, false)" for c in P.HILLSHADES)
+LABEL_BAD_SQL = f"({P.LABEL} IS NULL OR {P.LABEL} NOT BETWEEN 1 AND 7)"
+
+OBSERVATION_REASONS_SQL = f"""list_filter([
+    CASE WHEN {MEASUREMENT_NULL_SQL} THEN 'measurement_null' END,
+    CASE WHEN {HILLSHADE_RANGE_SQL} THEN 'hillshade_range' END,
+    CASE WHEN {LABEL_BAD_SQL} THEN 'label' END,
+    CASE WHEN {group_bad_sql(_W)} THEN 'wilderness' END,
+    CASE WHEN {group_bad_sql(_S)} THEN 'soil' END
+  ], lambda x: x IS NOT NULL)"""
+
+CURRENT_CTE_SQL = """current_rows AS (
+  SELECT * FROM cover_observations
+  QUALIFY row_number() OVER (PARTITION BY obs_id ORDER BY loaded_at DESC) = 1
+)"""
+
+_WIDE_SELECT_SQL = ",\n    ".join(
+    list(P.MEASUREMENTS)
+    + [f"coalesce({r}, 0) AS {w}" for r, w in zip(_W + _S, P.REGION_COLS + P.SOIL_COLS)]
+    + [f"CAST({P.LABEL} AS DOUBLE) AS {P.LABEL}"]
+)
+
+CLEAN_CTE_SQL = f"""{CURRENT_CTE_SQL},
+clean AS (
+  SELECT obs_id, survey_tile,
+    {_WIDE_SELECT_SQL}
+  FROM current_rows
+  WHERE len({OBSERVATION_REASONS_SQL}) = 0
+)"""
+
+SPLIT_SQL = (
+    "CASE WHEN substr(md5(concat('42:', CAST(obs_id AS VARCHAR))), 1, 8) < 'e6666666' "
+    "THEN 'train' ELSE 'test' END"
+)
+
+SPECIES_SQL = (
+    f"CASE WHEN {P.LABEL} IS NULL THEN NULL "
+    + " ".join(f"WHEN {P.LABEL} = {i + 1} THEN '{n}'" for i, n in enumerate(P.SPECIES_NAMES))
+    + f" ELSE '{P.SPECIES_NAMES[-1]}' END"
+)
+
+_REGION_LIST_SQL = "list_filter([" + ", ".join(
+    f"CASE WHEN {c} = 1 THEN '{n}' END" for c, n in zip(_W, P.REGION_NAMES)
+) + "], lambda x: x IS NOT NULL)"
+_SOIL_LIST_SQL = "list_filter([" + ", ".join(
+    f"CASE WHEN {c} = 1 THEN '{n}' END" for c, n in zip(_S, P.SOIL_COLS)
+) + "], lambda x: x IS NOT NULL)"
+
+NAMED_CTE_SQL = f"""{CURRENT_CTE_SQL},
+named_regions AS (
+  SELECT obs_id, {", ".join(P.MEASUREMENTS)}, {SPECIES_SQL} AS {P.LABEL},
+         unnest({_REGION_LIST_SQL}) AS Region, {_SOIL_LIST_SQL} AS soils
+  FROM current_rows
+),
+named AS (
+  SELECT obs_id, {", ".join(P.MEASUREMENTS)}, {P.LABEL}, Region, unnest(soils) AS Soil
+  FROM named_regions
+)"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sylva.operators import evaluation as ev
-from sylva.plans.common import current, output_dir
+from sylva import presets as P
+from sylva.plans.common import CURRENT_CTE_SQL, current, output_dir
 from sylva.sources import read_table
 from sylva.workspace import write_table
 
@@ -60,3 +61,129 @@ def evaluate_predictions(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def accuracy_by_tile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.accuracy_by_tile(scored(spark, data_dir), current(spark, data_dir))
+
+
+# SQL statements computing the same results, for checks against DuckDB.
+
+NEWEST_SCORES_SQL = """
+SELECT * FROM cover_predictions
+QUALIFY row_number() OVER (PARTITION BY obs_id, model_name ORDER BY scored_at DESC) = 1
+"""
+
+_SCORED_CTE_SQL = f"""newest AS ({NEWEST_SCORES_SQL}),
+scored AS (SELECT * FROM newest WHERE {P.LABEL} IS NOT NULL)"""
+
+
+def _is_class_sql(c: str) -> str:
+    return f"coalesce({c} BETWEEN 1 AND 7 AND {c} = floor({c}), false)"
+
+
+_MISSING_SQL = (
+    "coalesce(probability IS NULL OR len(probability) <> 8 "
+    "OR list_count(probability) <> len(probability), true)"
+)
+_AT_PRED_SQL = (
+    f"CASE WHEN {_is_class_sql('prediction')} THEN probability[CAST(prediction AS INTEGER) + 1] END"
+)
+PREDICTION_REASONS_SQL = f"""list_filter([
+    CASE WHEN NOT {_is_class_sql(P.LABEL)} THEN 'label' END,
+    CASE WHEN NOT {_is_class_sql('prediction')} THEN 'prediction' END,
+    CASE WHEN {_MISSING_SQL} THEN 'probability_missing' END,
+    CASE WHEN NOT {_MISSING_SQL} AND probability[1] <> 0 THEN 'slot0' END,
+    CASE WHEN NOT {_MISSING_SQL} AND abs(list_sum(probability) - 1) > 0.001 THEN 'sum' END,
+    CASE WHEN NOT {_MISSING_SQL} AND coalesce({_AT_PRED_SQL} < list_max(probability), true) THEN 'argmax' END
+  ], lambda x: x IS NOT NULL)"""
+
+INVALID_SCORES_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM cover_predictions),
+r AS (SELECT obs_id, model_name, scored_at, {PREDICTION_REASONS_SQL} AS reasons FROM d)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
+MODEL_ACCURACY_SQL = f"""
+WITH {_SCORED_CTE_SQL}
+SELECT model_name, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE {P.LABEL} = prediction) AS BIGINT) AS correct,
+       count(*) FILTER (WHERE {P.LABEL} = prediction) / count(*) AS accuracy
+FROM scored GROUP BY model_name
+"""
+
+MODEL_CONFUSION_SQL = f"""
+WITH {_SCORED_CTE_SQL}
+SELECT model_name, {P.LABEL}, prediction, CAST(count(*) AS BIGINT) AS rows
+FROM scored GROUP BY 1, 2, 3
+"""
+
+_PER_CLASS_CTE_SQL = f"""{_SCORED_CTE_SQL},
+parts AS (
+  SELECT model_name, {P.LABEL} AS class_label, 1 AS s, 0 AS p,
+         CAST({P.LABEL} = prediction AS INTEGER) AS t FROM scored
+  UNION ALL
+  SELECT model_name, prediction AS class_label, 0, 1, 0 FROM scored
+),
+per_class AS (
+  SELECT model_name, class_label, CAST(sum(s) AS BIGINT) AS support,
+         CAST(sum(p) AS BIGINT) AS predicted, CAST(sum(t) AS BIGINT) AS tp
+  FROM parts GROUP BY 1, 2
+)"""
+
+MODEL_CLASS_METRICS_SQL = f"""
+WITH {_PER_CLASS_CTE_SQL}
+SELECT model_name, class_label, support, predicted, tp,
+       CASE WHEN predicted = 0 THEN 0.0 ELSE tp / predicted END AS precision,
+       CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS recall,
+       CASE WHEN support + predicted = 0 THEN 0.0 ELSE 2 * tp / (support + predicted) END AS f1
+FROM per_class
+"""
+
+MODEL_WEIGHTED_F1_SQL = f"""
+WITH {_PER_CLASS_CTE_SQL}
+SELECT model_name,
+       sum(support * (CASE WHEN support + predicted = 0 THEN 0.0 ELSE 2 * tp / (support + predicted) END))
+       / sum(support) AS weighted_f1
+FROM per_class GROUP BY model_name
+"""
+
+MODEL_CONFUSION_WIDE_SQL = f"""
+WITH {_SCORED_CTE_SQL}
+SELECT model_name, {P.LABEL},
+       {", ".join(f"CAST(count(*) FILTER (WHERE prediction = {k}) AS BIGINT) AS \"{k}\"" for k in range(1, 8))}
+FROM scored GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+MODEL_EVALUATION_SQL = f"""
+WITH newest AS ({NEWEST_SCORES_SQL}),
+k AS (
+  SELECT *, {PREDICTION_REASONS_SQL} AS reasons,
+         {_is_class_sql(P.LABEL)} AND {_is_class_sql('prediction')} AS ok
+  FROM newest
+),
+scored AS (SELECT * FROM k WHERE ok),
+parts AS (
+  SELECT model_name, {P.LABEL} AS c, 1 AS s, 0 AS p, CAST({P.LABEL} = prediction AS INTEGER) AS t FROM scored
+  UNION ALL
+  SELECT model_name, prediction, 0, 1, 0 FROM scored
+),
+pc AS (SELECT model_name, c, sum(s) AS s, sum(p) AS p, sum(t) AS t FROM parts GROUP BY 1, 2),
+f AS (SELECT model_name, sum(s * 2 * t / (s + p)) / sum(s) AS weighted_f1 FROM pc GROUP BY 1),
+n AS (
+  SELECT model_name, CAST(count(*) AS BIGINT) AS scored_rows,
+         CAST(count(*) FILTER (WHERE len(reasons) > 0) AS BIGINT) AS invalid_rows,
+         CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS evaluated_rows,
+         count(*) FILTER (WHERE ok AND {P.LABEL} = prediction) AS correct
+  FROM k GROUP BY 1
+)
+SELECT n.model_name, scored_rows, invalid_rows, evaluated_rows,
+       CASE WHEN evaluated_rows = 0 THEN NULL ELSE correct / evaluated_rows END AS accuracy,
+       f.weighted_f1
+FROM n LEFT JOIN f ON n.model_name = f.model_name
+"""
+
+TILE_ACCURACY_SQL = f"""
+WITH {_SCORED_CTE_SQL}, {CURRENT_CTE_SQL},
+j AS (SELECT s.model_name, c.survey_tile, s.{P.LABEL}, s.prediction FROM scored s JOIN current_rows c ON s.obs_id = c.obs_id)
+SELECT model_name, survey_tile, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE {P.LABEL} = prediction) AS BIGINT) AS correct,
+       count(*) FILTER (WHERE {P.LABEL} = prediction) / count(*) AS accuracy
+FROM j GROUP BY 1, 2
+"""

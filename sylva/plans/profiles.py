@@ -11,7 +11,15 @@ from sylva.operators import profiling as prof
 from sylva.operators import reshape
 from sylva.operators import sampling
 from sylva.operators.evaluation import random_baseline as baseline_of
-from sylva.plans.common import clean, clean_with_split, current
+from sylva.plans.common import (
+    CLEAN_CTE_SQL,
+    CURRENT_CTE_SQL,
+    NAMED_CTE_SQL,
+    SPLIT_SQL,
+    clean,
+    clean_with_split,
+    current,
+)
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +119,176 @@ def sample_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline_of(clean_with_split(spark, data_dir))
+
+
+# SQL statements computing the same results, for checks against DuckDB.
+
+CLEAN_CLASS_COUNTS_SQL = f"""
+WITH {CLEAN_CTE_SQL}
+SELECT {P.LABEL}, CAST(count(*) AS BIGINT) AS rows FROM clean GROUP BY 1 ORDER BY 1
+"""
+
+CLEAN_CLASS_SHARES_SQL = f"""
+WITH {CLEAN_CTE_SQL},
+c AS (SELECT {P.LABEL}, CAST(count(*) AS BIGINT) AS rows FROM clean GROUP BY 1)
+SELECT {P.LABEL}, rows, rows / sum(rows) OVER () AS share FROM c ORDER BY 1
+"""
+
+LARGEST_OVER_SMALLEST_CLASS_SQL = f"""
+WITH {CLEAN_CTE_SQL},
+c AS (SELECT {P.LABEL} AS k, CAST(count(*) AS BIGINT) AS rows FROM clean GROUP BY 1),
+hi AS (SELECT k, rows FROM c ORDER BY rows DESC, k LIMIT 1),
+lo AS (SELECT k, rows FROM c ORDER BY rows, k LIMIT 1)
+SELECT hi.k AS largest_class, hi.rows AS largest_rows, lo.k AS smallest_class,
+       lo.rows AS smallest_rows, hi.rows / lo.rows AS ratio
+FROM hi, lo
+"""
+
+SPLIT_CLASS_SHARES_SQL = f"""
+WITH {CLEAN_CTE_SQL},
+c AS (SELECT {SPLIT_SQL} AS split, {P.LABEL}, CAST(count(*) AS BIGINT) AS rows FROM clean GROUP BY 1, 2)
+SELECT split, {P.LABEL}, rows, rows / sum(rows) OVER (PARTITION BY split) AS share FROM c
+"""
+
+NAMED_ROWS_PER_SOIL_SQL = f"""
+WITH {NAMED_CTE_SQL}
+SELECT Soil, {P.LABEL}, CAST(count(*) AS BIGINT) AS rows FROM named GROUP BY 1, 2
+"""
+
+NAMED_ROWS_PER_REGION_SQL = f"""
+WITH {NAMED_CTE_SQL}
+SELECT Region, {P.LABEL}, CAST(count(*) AS BIGINT) AS rows FROM named GROUP BY 1, 2
+"""
+
+_SPECIES_ORDER_SQL = "CASE " + " ".join(
+    f"WHEN {P.LABEL} = '{n}' THEN {i + 1}" for i, n in enumerate(P.SPECIES_NAMES)
+) + " ELSE 99 END"
+
+TOP_SPECIES_PER_SOIL_SQL = f"""
+WITH {NAMED_CTE_SQL},
+c AS (
+  SELECT Soil, {P.LABEL}, count(*) AS rows FROM named WHERE {P.LABEL} IS NOT NULL GROUP BY 1, 2
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY Soil ORDER BY rows DESC, {_SPECIES_ORDER_SQL}) AS rn,
+         count(*) OVER (PARTITION BY Soil) AS species, sum(rows) OVER (PARTITION BY Soil) AS soil_rows
+  FROM c
+)
+SELECT Soil, CAST(species AS INTEGER) AS species, {P.LABEL} AS top_species, CAST(rows AS BIGINT) AS top_rows,
+       CAST(soil_rows AS BIGINT) AS soil_rows, rows / soil_rows AS top_share
+FROM r WHERE rn = 1
+"""
+
+SLOPE_ELEVATION_GRID_SQL = f"""
+WITH {CLEAN_CTE_SQL}
+SELECT CAST(floor(Slope / 2.0) * 2 AS INTEGER) AS slope_bin,
+       CAST(floor(Elevation / 50.0) * 50 AS INTEGER) AS elevation_bin,
+       {P.LABEL}, CAST(count(*) AS BIGINT) AS rows
+FROM clean GROUP BY 1, 2, 3
+"""
+
+TILE_CLASS_SHARES_SQL = f"""
+WITH {CLEAN_CTE_SQL},
+c AS (SELECT survey_tile, {P.LABEL}, CAST(count(*) AS BIGINT) AS rows FROM clean GROUP BY 1, 2)
+SELECT survey_tile, {P.LABEL}, rows, CAST(sum(rows) OVER (PARTITION BY survey_tile) AS BIGINT) AS tile_rows,
+       rows / sum(rows) OVER (PARTITION BY survey_tile) AS share
+FROM c
+"""
+
+
+def _first_set_sql(cols: list[str]) -> str:
+    return "CAST(CASE " + " ".join(f"WHEN {c} = 1 THEN {i}" for i, c in enumerate(cols)) + " ELSE -1 END AS DOUBLE)"
+
+
+COMPACT_CELLS_SQL = f"""
+WITH {CURRENT_CTE_SQL}
+SELECT obs_id, {", ".join(P.MEASUREMENTS)}, CAST({P.LABEL} AS DOUBLE) AS {P.LABEL},
+       {_first_set_sql(P.RAW_REGION_COLS)} AS wilderness, {_first_set_sql(P.RAW_SOIL_COLS)} AS soil
+FROM current_rows
+"""
+
+_INDICATOR_STRUCTS_SQL = "[" + ", ".join(
+    [f"{{'grp': 'wilderness', 'indicator': '{w}', 'value': {r}}}" for r, w in zip(P.RAW_REGION_COLS, P.REGION_COLS)]
+    + [f"{{'grp': 'soil', 'indicator': '{w}', 'value': {r}}}" for r, w in zip(P.RAW_SOIL_COLS, P.SOIL_COLS)]
+) + "]"
+
+INDICATOR_ROWS_SQL = f"""
+WITH {CURRENT_CTE_SQL},
+u AS (SELECT obs_id, unnest({_INDICATOR_STRUCTS_SQL}) AS e FROM current_rows)
+SELECT obs_id, e.grp AS grp, e.indicator AS indicator, CAST(e.value AS INTEGER) AS value FROM u
+"""
+
+SET_INDICATOR_ROWS_SQL = f"""
+WITH {CURRENT_CTE_SQL},
+u AS (SELECT obs_id, unnest({_INDICATOR_STRUCTS_SQL}) AS e FROM current_rows)
+SELECT obs_id, e.grp AS grp, e.indicator AS indicator FROM u WHERE e.value = 1
+"""
+
+NAMED_CELLS_SQL = f"WITH {NAMED_CTE_SQL} SELECT * FROM named"
+
+FACTOR_LEVELS_SQL = f"""
+WITH {NAMED_CTE_SQL},
+v AS (
+  SELECT DISTINCT '{P.LABEL}' AS column_name, {P.LABEL} AS level FROM named WHERE {P.LABEL} IS NOT NULL
+  UNION SELECT DISTINCT 'Region', Region FROM named WHERE Region IS NOT NULL
+  UNION SELECT DISTINCT 'Soil', Soil FROM named WHERE Soil IS NOT NULL
+)
+SELECT column_name, level,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY level) AS INTEGER) AS code
+FROM v
+"""
+
+FEATURE_ARRAYS_SQL = f"""
+WITH {CLEAN_CTE_SQL}
+SELECT obs_id, [{", ".join(f"CAST({c} AS DOUBLE)" for c in P.WIDE_FEATURES)}] AS features, {P.LABEL}
+FROM clean
+"""
+
+_COMPACT_SLOTS_SQL = "[" + ", ".join(
+    [f"{{'slot': {i}, 'feature': '{c}', 'value': CAST({c} AS DOUBLE)}}" for i, c in enumerate(P.MEASUREMENTS)]
+    + [
+        f"{{'slot': {len(P.MEASUREMENTS)}, 'feature': 'wilderness', 'value': {_first_set_sql(P.REGION_COLS)}}}",
+        f"{{'slot': {len(P.MEASUREMENTS) + 1}, 'feature': 'soil', 'value': {_first_set_sql(P.SOIL_COLS)}}}",
+    ]
+) + "]"
+
+CATEGORY_INDEXES_SQL = f"""
+WITH {CLEAN_CTE_SQL},
+u AS (SELECT unnest({_COMPACT_SLOTS_SQL}) AS e FROM clean),
+d AS (SELECT DISTINCT e.slot AS slot, e.feature AS feature, e.value AS value FROM u WHERE e.value IS NOT NULL),
+k AS (SELECT slot FROM d GROUP BY slot HAVING count(*) <= {P.MAX_CATEGORIES}),
+r AS (
+  SELECT d.*, row_number() OVER (PARTITION BY d.slot ORDER BY value = 0 DESC, value) AS rn,
+         max(CAST(value = 0 AS INTEGER)) OVER (PARTITION BY d.slot) AS has_zero
+  FROM d JOIN k ON d.slot = k.slot
+)
+SELECT CAST(slot AS INTEGER) AS slot, feature, value,
+       CAST(CASE WHEN value = 0 THEN 0 ELSE rn - has_zero END AS INTEGER) AS category
+FROM r
+"""
+
+TRAIN_TEST_PARTS_SQL = f"WITH {CLEAN_CTE_SQL} SELECT obs_id, {SPLIT_SQL} AS split FROM clean"
+
+FIRST_CELLS_BY_HASH_SQL = f"""
+WITH {CLEAN_CTE_SQL},
+r AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY md5(concat('42:', CAST(obs_id AS VARCHAR))), obs_id) AS BIGINT)
+         AS sample_rank
+  FROM clean
+)
+SELECT obs_id, sample_rank, {", ".join(P.WIDE_COLUMNS)} FROM r WHERE sample_rank <= {P.SAMPLE_SIZE}
+"""
+
+PRIOR_GUESS_ACCURACY_SQL = f"""
+WITH {CLEAN_CTE_SQL},
+s AS (SELECT {SPLIT_SQL} AS split, {P.LABEL} FROM clean),
+c AS (
+  SELECT {P.LABEL},
+         count(*) FILTER (WHERE split = 'train') AS n_train,
+         count(*) FILTER (WHERE split = 'test') AS n_test
+  FROM s GROUP BY 1
+)
+SELECT coalesce(sum(n_train * n_test) / (sum(n_train) * sum(n_test)), 0.0) AS baseline,
+       CAST(sum(n_train) AS BIGINT) AS train_rows, CAST(sum(n_test) AS BIGINT) AS test_rows
+FROM c
+"""
