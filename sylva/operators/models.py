@@ -43,14 +43,22 @@ def training_layout(df: DataFrame, key: str = "obs_id", partitions: int | None =
     return df.repartition(n, key).sortWithinPartitions(key)
 
 
+# Learner settings that change speed, not the fitted model: node ids are
+# cached between levels, and more nodes are split per pass over the data.
+LEARNER_SETTINGS = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
+
+
 def decision_tree(label: str = P.LABEL, seed: int = 42, **params) -> DecisionTreeClassifier:
     """A decision tree; Spark's defaults are gini, depth 5 and 32 bins."""
-    return DecisionTreeClassifier(labelCol=label, featuresCol="features", seed=seed, **params)
+    settings = dict(LEARNER_SETTINGS)
+    settings.update(params)
+    return DecisionTreeClassifier(labelCol=label, featuresCol="features", seed=seed, **settings)
 
 
 def random_forest(label: str = P.LABEL, seed: int = 42, **params) -> RandomForestClassifier:
     """A random forest; the tuned one uses entropy, depth 20 and 300 bins."""
-    settings = dict(P.FOREST_DEFAULTS)
+    settings = dict(LEARNER_SETTINGS)
+    settings.update(P.FOREST_DEFAULTS)
     settings.update(params)
     return RandomForestClassifier(labelCol=label, featuresCol="features", seed=seed, **settings)
 
@@ -99,7 +107,11 @@ def feature_importance(spark: SparkSession, model, names: list[str]) -> DataFram
 
     Rank 1 is the largest importance; ties go to the name that sorts last.
     """
-    weights = model.featureImportances.toArray().tolist()
+    return rank_importances(spark, names, model.featureImportances.toArray().tolist())
+
+
+def rank_importances(spark: SparkSession, names: list[str], weights: list[float]) -> DataFrame:
+    """Rank (feature, importance) pairs: largest first, ties by name descending."""
     rows = [(n, float(w)) for n, w in zip(names, weights)]
     schema = T.StructType(
         [T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType())]

@@ -121,3 +121,8 @@ def category_levels(df: DataFrame, cols: list[str]) -> DataFrame:
     levels = long.where(F.col("level").isNotNull()).distinct()
     w = Window.partitionBy("column_name").orderBy("level")
     return levels.withColumn("code", F.row_number().over(w).cast("int"))
+
+
+def preview_rows(df: DataFrame, order_by: list[str], n: int = 20) -> DataFrame:
+    """The first ``n`` rows in a stated order: a repeatable look at a table."""
+    return df.orderBy(*order_by).limit(n)

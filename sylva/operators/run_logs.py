@@ -24,7 +24,18 @@ def with_text(lines: DataFrame) -> DataFrame:
 
 
 def _once(df: DataFrame) -> DataFrame:
-    return df.dropDuplicates(["run_file", "line_no"])
+    """Count re-collected copies once: rows equal in (run_file, line_no) are copies."""
+    return df.distinct()
+
+
+def marked(lines: DataFrame, prefix: str) -> DataFrame:
+    """Lines starting with ``prefix``, with their ``text``.
+
+    The prefix test runs on the raw line, where Parquet can evaluate it,
+    before any per-line expression; stripping a trailing carriage return
+    never changes whether a line starts with a marker.
+    """
+    return with_text(lines.where(F.col("line").startswith(prefix)))
 
 
 def run_name(run_file: str | Column = "run_file") -> Column:
@@ -49,9 +60,7 @@ def run_log_timings(lines: DataFrame) -> DataFrame:
     ``|bench|<cores>|<stage>|<ms>`` has five fields and ``|bench|<stage>|<ms>``
     four; other field counts are skipped.  Non-digit cores or times are NULL.
     """
-    bench = _once(
-        with_text(lines).where(F.col("text").startswith(MARK + "bench|")).select("run_file", "line_no", "text")
-    )
+    bench = _once(marked(lines, MARK + "bench|").select("run_file", "line_no", "text"))
     parts = F.split("text", r"\|", -1)
     n = F.size(parts)
     return bench.where(n.isin(4, 5)).select(
@@ -103,11 +112,14 @@ def _marker_value(name: str) -> tuple[Column, Column]:
 def run_accuracy_report(lines: DataFrame) -> DataFrame:
     """Per run: data set, cores, printed accuracies and F1, and whether it finished.
 
-    One grouped pass over each file's lines; when a marker repeats, the
-    line with the greatest line number counts.  Copies of a line hold the
-    same value, so they need no removal here.
+    One grouped pass over the marked lines and the lines ending a forest
+    search; every run file gets a row, even one without marked lines.
+    When a marker repeats, the line with the greatest line number counts;
+    copies of a line hold the same value, so they need no removal here.
     """
-    text = with_text(lines)
+    end = "|forestSearch end"
+    keep = F.col("line").startswith(MARK) | F.col("line").endswith(end) | F.col("line").endswith(end + "\r")
+    text = with_text(lines.where(keep))
     acc, _ = _marker_value("accuracy")
     f1, _ = _marker_value("evaluate(predictions)")
     test, _ = _marker_value("testAccuracy")
@@ -115,16 +127,17 @@ def run_accuracy_report(lines: DataFrame) -> DataFrame:
         acc.alias("_acc"),
         f1.alias("_f1"),
         test.alias("_test"),
-        F.bool_or(F.col("text").endswith("|forestSearch end")).alias("completed"),
+        F.bool_or(F.col("text").endswith(end)).alias("completed"),
     )
-    return report.select(
+    runs = lines.select("run_file").distinct()
+    return runs.join(report, "run_file", "left").select(
         "run_file",
         run_dataset().alias("dataset"),
         run_cores().alias("cores"),
         F.col("_acc").try_cast("double").alias("train_accuracy"),
         F.col("_f1").try_cast("double").alias("train_f1"),
         F.col("_test").try_cast("double").alias("test_accuracy"),
-        "completed",
+        F.coalesce(F.col("completed"), F.lit(False)).alias("completed"),
     )
 
 
@@ -132,8 +145,8 @@ def run_tree_sizes(lines: DataFrame) -> DataFrame:
     """Depth and node count of every printed tree summary."""
     pattern = r"of depth ([0-9]+) with ([0-9]+) nodes"
     dumps = _once(
-        with_text(lines)
-        .where(F.col("text").startswith(MARK + "model.toDebugString|") & F.col("text").rlike(pattern))
+        marked(lines, MARK + "model.toDebugString|")
+        .where(F.col("text").rlike(pattern))
         .select("run_file", "line_no", "text")
     )
     return dumps.select(
@@ -157,7 +170,7 @@ def run_feature_importance(lines: DataFrame) -> DataFrame:
     Lines after the forest search start belong to the forest, the others
     to the tree; rank is the order of the lines within a run and model.
     """
-    text = with_text(lines)
+    text = marked(lines, MARK)
     pairs = _once(text.where(F.col("text").rlike(IMPORTANCE_PATTERN)).select("run_file", "line_no", "text")).select(
         "run_file",
         "line_no",
@@ -194,7 +207,7 @@ def run_forest_elapsed(lines: DataFrame) -> DataFrame:
     ``|timestamp|A|B|S end``; the first line by number counts when one
     repeats.  Times are UTC, without a zone.
     """
-    text = with_text(lines).where(F.col("text").startswith(MARK + "timestamp|"))
+    text = marked(lines, MARK + "timestamp|")
     parts = F.split("text", r"\|", -1)
     n = F.size(parts)
     last = F.get(parts, n - 1)
@@ -253,11 +266,10 @@ def run_confusion_tables(lines: DataFrame) -> DataFrame:
     Consecutive '|' lines form runs (line number minus their rank within
     the file); the run starting four lines after a marker holds its data.
     """
-    text = with_text(lines)
-    markers = _once(text.where(F.col("text") == CONFUSION_MARK)).select(
-        "run_file", F.col("line_no").alias("table_line")
-    )
-    bars = _once(text.where(F.col("text").startswith("|"))).select("run_file", "line_no", "text")
+    markers = _once(
+        marked(lines, CONFUSION_MARK).where(F.col("text") == CONFUSION_MARK).select("run_file", "line_no")
+    ).select("run_file", F.col("line_no").alias("table_line"))
+    bars = _once(marked(lines, "|").select("run_file", "line_no", "text"))
     w = Window.partitionBy("run_file").orderBy("line_no")
     runs = bars.withColumn("_run", F.col("line_no") - F.row_number().over(w))
     runs = runs.withColumn(

@@ -7,11 +7,14 @@ part when other rows are added.  (``randomSplit`` changes with partitioning.)
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sylva import presets as P
 from sylva.functions import keyed_hash, keyed_part
+from sylva.functions.columns import hash_threshold
 
 # Largest sample whose ranked keys are broadcast to the join; a bigger
 # sample is joined back by a shuffle instead.
@@ -60,12 +63,27 @@ def sample_exact(
 ) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, with a 1-based rank.
 
-    Rows rank by the keyed hash, ties broken by the key.  Only the narrow
-    (hash, key) pairs go through the top-``n`` selection; the wide rows are
-    joined back afterwards.  ``df`` must have unique keys.
+    Rows rank by the keyed hash, ties broken by the key.  Hashes are
+    uniform, so a bound on the first 8 hex digits that about ``1.1 n`` rows
+    fall below is found from the row count; only those candidates (never
+    the whole table) reach the top-``n`` selection, and the bound is raised
+    in the rare case that fewer than ``n`` rows pass it.  Only the narrow
+    (hash, key) pairs are ranked; the wide rows are joined back, by
+    broadcast only under a fixed row bound.  ``df`` must have unique keys.
     """
     keys = df.select(F.col(key), keyed_hash(key, seed).alias("_h"))
-    top = keys.orderBy("_h", key).limit(n)
+    total = keys.count()
+    if total <= n:
+        candidates = keys
+    else:
+        share = min(1.0, (1.1 * n + 6 * math.sqrt(n) + 100) / total)
+        while True:
+            bound = F.lit(hash_threshold(share)) if share < 1.0 else None
+            candidates = keys if bound is None else keys.where(F.substring("_h", 1, 8) < bound)
+            if bound is None or candidates.count() >= n:
+                break
+            share = min(1.0, share * 1.5)
+    top = candidates.orderBy("_h", key).limit(n)
     ranked = top.select(
         key, F.row_number().over(Window.orderBy("_h", key)).cast("long").alias(rank_col)
     )

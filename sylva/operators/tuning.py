@@ -72,7 +72,8 @@ def holdout_search(
         return accuracy_of(model, validation_rows, label)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        scores = list(pool.map(inheritable_thread_target(run), range(len(points))))
+        task = inheritable_thread_target(fit_rows.sparkSession)(run)
+        scores = list(pool.map(task, range(len(points))))
     best = max(range(len(points)), key=lambda i: (scores[i], -i))
     model = make_pipeline(points[best]).fit(train_rows)
     return SearchResult(points, scores, best, model)

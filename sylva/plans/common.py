@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,15 +35,26 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else new_run_dir(spark, job)
 
 
+# Rows per partition of a training table.  Tree learners shuffle one
+# statistics block per node and partition at every level, so deep trees
+# train faster on fewer, larger partitions.
+TRAINING_ROWS_PER_PARTITION = 4000
+
+
+def training_partitions(spark: SparkSession, rows: int) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(max(1, cores // 2), math.ceil(rows / TRAINING_ROWS_PER_PARTITION)))
+
+
 def training_tables(
     spark: SparkSession, data_dir: str, run_dir: str, compact: bool = False
 ) -> dict[str, DataFrame]:
     """Write the clean cells with their split once, and read back train and test.
 
     The written table cuts the lineage of cleaning, so the many model fits
-    that follow restart from it, and it is hash-partitioned and sorted by
-    cell so that a fixed seed repeats its model.  ``compact`` decodes the
-    one-hot groups into two indexes first.
+    that follow restart from it.  It is hash-partitioned and sorted by
+    cell, and sized from its row count, so that a fixed seed repeats its
+    model.  ``compact`` decodes the one-hot groups into two indexes first.
     """
     from sylva.operators.models import training_layout
     from sylva.operators.sampling import train_validation_test_split
@@ -51,7 +64,8 @@ def training_tables(
         cells = compact_from_wide(cells, keep=["obs_id"])
     split = train_validation_test_split(cells)
     table = write_table(training_layout(split), f"{run_dir}/cells")
-    table = table.persist()
+    parts = training_partitions(spark, table.count())
+    table = training_layout(table, partitions=parts).persist()
     train = table.where(F.col("split") != "test").drop("split")
     return {
         "all": table,

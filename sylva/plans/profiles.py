@@ -292,3 +292,11 @@ SELECT coalesce(sum(n_train * n_test) / (sum(n_train) * sum(n_test)), 0.0) AS ba
        CAST(sum(n_train) AS BIGINT) AS train_rows, CAST(sum(n_test) AS BIGINT) AS test_rows
 FROM c
 """
+
+
+def preview_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 clean cells by cell id, the table preview a run prints."""
+    return reshape.preview_rows(clean(spark, data_dir), ["obs_id"], 20)
+
+
+FIRST_CLEAN_CELLS_SQL = f"WITH {CLEAN_CTE_SQL} SELECT * FROM clean ORDER BY obs_id LIMIT 20"
