@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from sylva import presets as P
 
 
-def assemble_array(df: DataFrame, cols: list[str], out: str = "features", keep: list[str] | None = None) -> DataFrame:
-    """Pack numeric columns into one ``array<double>``, in column order."""
+def assemble_array(
+    df: DataFrame,
+    cols: list[str],
+    out: str = "features",
+    keep: list[str] | None = None,
+    label: str = P.LABEL,
+) -> DataFrame:
+    """Pack numeric columns into one ``array<double>`` in column order, label beside it."""
     packed = F.array(*[F.col(c).cast("double") for c in cols]).alias(out)
-    return df.select(*(keep or []), packed, *[c for c in [P.LABEL] if c in df.columns and c not in (keep or [])])
+    return df.select(*(keep or []), packed, label)
 
 
 def index_categorical_slots(

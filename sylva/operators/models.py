@@ -19,8 +19,6 @@ from pyspark.sql import types as T
 from sylva import presets as P
 
 N_CLASS_SLOTS = len(P.SPECIES_NAMES) + 1
-# Largest node table broadcast when routing rows through a tree.
-ROUTE_BROADCAST_NODES = 1 << 20
 
 
 def with_class_slots(df: DataFrame, label: str = P.LABEL, slots: int = N_CLASS_SLOTS) -> DataFrame:
@@ -43,21 +41,41 @@ def training_layout(df: DataFrame, key: str = "obs_id", partitions: int | None =
     return df.repartition(n, key).sortWithinPartitions(key)
 
 
-# Learner settings that change speed, not the fitted model: node ids are
-# cached between levels, and more nodes are split per pass over the data.
-LEARNER_SETTINGS = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
+def _memory_mb(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(int(text) / (1024 * 1024))
+
+
+def learner_settings(spark: SparkSession | None = None) -> dict:
+    """Tree-learner settings that change speed, not the fitted model.
+
+    Node ids are cached between levels, and the statistics of as many
+    nodes as the executor heap allows are gathered per pass over the data
+    (each running task holds one block of up to ``maxMemoryInMB``).
+    """
+    budget = 256
+    if spark is not None:
+        conf = spark.sparkContext.getConf()
+        local = (spark.sparkContext.master or "").startswith("local")
+        heap = conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g")
+        tasks = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
+        budget = int(_memory_mb(heap) * 0.5 / max(1, tasks))
+    return {"maxMemoryInMB": max(32, min(1024, budget)), "cacheNodeIds": True}
 
 
 def decision_tree(label: str = P.LABEL, seed: int = 42, **params) -> DecisionTreeClassifier:
     """A decision tree; Spark's defaults are gini, depth 5 and 32 bins."""
-    settings = dict(LEARNER_SETTINGS)
+    settings = learner_settings(SparkSession.getActiveSession() or SparkSession.builder.getOrCreate())
     settings.update(params)
     return DecisionTreeClassifier(labelCol=label, featuresCol="features", seed=seed, **settings)
 
 
 def random_forest(label: str = P.LABEL, seed: int = 42, **params) -> RandomForestClassifier:
     """A random forest; the tuned one uses entropy, depth 20 and 300 bins."""
-    settings = dict(LEARNER_SETTINGS)
+    settings = learner_settings(SparkSession.getActiveSession() or SparkSession.builder.getOrCreate())
     settings.update(P.FOREST_DEFAULTS)
     settings.update(params)
     return RandomForestClassifier(labelCol=label, featuresCol="features", seed=seed, **settings)
@@ -128,7 +146,7 @@ def tree_nodes(spark: SparkSession, tree, names: list[str], path: str) -> DataFr
     derived from the parent links level by level.  Internal nodes send a
     value <= threshold to ``left_id``.
     """
-    tree.write().overwrite().save(path)
+    tree.write().save(path)
     data = spark.read.parquet(f"{path}/data")
     name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("split.featureIndex") + 1)
     leaf = F.col("leftChild") < 0

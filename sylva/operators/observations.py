@@ -223,3 +223,20 @@ def table_profile(wide: DataFrame) -> DataFrame:
         .select(F.inline(meta), "row_count", F.lit(len(fields)).alias("column_count"))
         .orderBy("position")
     )
+
+
+def late_load_audit(feed: DataFrame, late_days: int = 8) -> DataFrame:
+    """Per survey day: distinct lines, lines loaded late, correction lines, largest delay.
+
+    A line is late when it was loaded more than ``late_days`` days after
+    the cell was surveyed; correction lines come from ``corrections-`` files.
+    This sizes how far back a streaming count must accept updates.
+    """
+    delay_days = F.expr("timestampdiff(MICROSECOND, surveyed_at, loaded_at)") / 86_400e6
+    lines = feed.select("surveyed_at", "loaded_at", "obs_id", "source_file").distinct()
+    return lines.groupBy(F.to_date("surveyed_at").alias("survey_day")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(delay_days > late_days).alias("late_lines"),
+        F.count_if(F.col("source_file").startswith("corrections-")).alias("correction_lines"),
+        F.max(delay_days).alias("max_delay_days"),
+    )

@@ -55,7 +55,6 @@ def group_dominance(
 
     Ties on the count go to the label that comes first in ``label_order``.
     """
-    order = F.lit(None).cast("int")
     order = F.coalesce(
         *[F.when(F.col(label) == k, F.lit(v)) for k, v in label_order.items()],
         F.lit(len(label_order) + 1),

@@ -102,11 +102,12 @@ def scaling_report(timings: DataFrame) -> DataFrame:
     )
 
 
-def _marker_value(name: str) -> tuple[Column, Column]:
+def _marker_value(name: str) -> Column:
+    """Text after ``|name|`` on the marker line with the greatest line number."""
     prefix = f"{MARK}{name}|"
     hit = F.col("text").startswith(prefix)
     value = F.when(hit, F.substring("text", len(prefix) + 1, 1 << 30))
-    return F.max_by(value, F.when(hit, F.col("line_no"))), hit
+    return F.max_by(value, F.when(hit, F.col("line_no")))
 
 
 def run_accuracy_report(lines: DataFrame) -> DataFrame:
@@ -120,13 +121,10 @@ def run_accuracy_report(lines: DataFrame) -> DataFrame:
     end = "|forestSearch end"
     keep = F.col("line").startswith(MARK) | F.col("line").endswith(end) | F.col("line").endswith(end + "\r")
     text = with_text(lines.where(keep))
-    acc, _ = _marker_value("accuracy")
-    f1, _ = _marker_value("evaluate(predictions)")
-    test, _ = _marker_value("testAccuracy")
     report = text.groupBy("run_file").agg(
-        acc.alias("_acc"),
-        f1.alias("_f1"),
-        test.alias("_test"),
+        _marker_value("accuracy").alias("_acc"),
+        _marker_value("evaluate(predictions)").alias("_f1"),
+        _marker_value("testAccuracy").alias("_test"),
         F.bool_or(F.col("text").endswith(end)).alias("completed"),
     )
     runs = lines.select("run_file").distinct()

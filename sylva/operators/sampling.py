@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sylva import presets as P
 from sylva.functions import keyed_hash, keyed_part
 from sylva.functions.columns import hash_threshold
+from sylva.workspace import shared_root
 
 # Largest sample whose ranked keys are broadcast to the join; a bigger
 # sample is joined back by a shuffle instead.
@@ -69,24 +70,27 @@ def sample_exact(
     the whole table) reach the top-``n`` selection, and the bound is raised
     in the rare case that fewer than ``n`` rows pass it.  Only the narrow
     (hash, key) pairs are ranked; the wide rows are joined back, by
-    broadcast only under a fixed row bound.  ``df`` must have unique keys.
+    broadcast only under a fixed row bound.  The (hash, key) pairs are
+    cached for the passes above and the ranked keys are checkpointed into
+    the shared folder.  ``df`` must have unique keys.
     """
-    keys = df.select(F.col(key), keyed_hash(key, seed).alias("_h"))
-    total = keys.count()
-    if total <= n:
+    shared_root(df.sparkSession)
+    keys = df.select(F.col(key), keyed_hash(key, seed).alias("_h")).persist()
+    try:
+        total = keys.count()
         candidates = keys
-    else:
-        share = min(1.0, (1.1 * n + 6 * math.sqrt(n) + 100) / total)
-        while True:
-            bound = F.lit(hash_threshold(share)) if share < 1.0 else None
-            candidates = keys if bound is None else keys.where(F.substring("_h", 1, 8) < bound)
-            if bound is None or candidates.count() >= n:
+        share = min(1.0, (1.1 * n + 6 * math.sqrt(n) + 100) / max(1, total))
+        while share < 1.0:
+            candidates = keys.where(F.substring("_h", 1, 8) < F.lit(hash_threshold(share)))
+            if candidates.count() >= n:
                 break
-            share = min(1.0, share * 1.5)
-    top = candidates.orderBy("_h", key).limit(n)
-    ranked = top.select(
-        key, F.row_number().over(Window.orderBy("_h", key)).cast("long").alias(rank_col)
-    )
+            candidates, share = keys, min(1.0, share * 1.5)
+        top = candidates.orderBy("_h", key).limit(n)
+        ranked = top.select(
+            key, F.row_number().over(Window.orderBy("_h", key)).cast("long").alias(rank_col)
+        ).checkpoint()
+    finally:
+        keys.unpersist()
     if n <= SAMPLE_BROADCAST_ROWS:
         ranked = F.broadcast(ranked)
     rest = [c for c in df.columns if c != key]

@@ -54,6 +54,11 @@ def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return obs.null_audit(feed(spark, data_dir))
 
 
+def late_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late and correction loads per survey day."""
+    return obs.late_load_audit(feed(spark, data_dir))
+
+
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of the wide table as the CSV loader produces it, every line kept."""
     return obs.table_profile(obs.loaded_wide(feed(spark, data_dir)))
@@ -133,3 +138,13 @@ WIDE_TABLE_PROFILE_SQL = (
     )
     + ") AS t(position, column_name, data_type)"
 )
+
+LATE_LOADS_PER_DAY_SQL = """
+WITH d AS (SELECT DISTINCT surveyed_at, loaded_at, obs_id, source_file FROM cover_observations),
+x AS (SELECT *, datediff('microsecond', surveyed_at, loaded_at) / 86400e6 AS delay FROM d)
+SELECT CAST(surveyed_at AS DATE) AS survey_day, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE delay > 8) AS BIGINT) AS late_lines,
+       CAST(count(*) FILTER (WHERE starts_with(source_file, 'corrections-')) AS BIGINT) AS correction_lines,
+       max(delay) AS max_delay_days
+FROM x GROUP BY 1
+"""

@@ -313,6 +313,7 @@ class ForestSearch:
             self.tables["validation"],
             self.tables["train"],
             parallelism=SEARCH_PARALLELISM,
+            speculative_refit=True,
         )
         self.model = self.result.best_model
         self.forest = M.classifier_of(self.model)

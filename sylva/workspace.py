@@ -8,7 +8,6 @@ a result with it.  On a cluster that setting must be present; only a
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -39,25 +38,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table read back.
+    """Write ``df`` as Parquet at the new path ``path`` and return it read back.
 
     Reading the written files cuts the lineage, so later stages restart
-    from the table rather than from the raw feed after a failure.
+    from the table rather than from the raw feed after a failure.  An
+    existing path is never replaced: the write fails instead.
     """
     out = df if partitions is None else df.coalesce(partitions)
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used by Python file APIs."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system Hadoop can reach."""
     jvm = spark.sparkContext._jvm

@@ -70,3 +70,40 @@ def test_run_log_stream_counts_recollected_files_once(spark, odd_dir, scratch):
     want = run_log_timings(lines)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_request_scoring_stream_equals_batch(spark, small_dir, scratch):
+    from sylva import presets as P
+    from sylva.operators import models as M
+    from sylva.operators.requests import invalid_requests, valid_requests
+    from sylva.operators.reshape import compact_from_wide
+    from sylva.plans.common import clean
+    from sylva.streaming.scoring import start_request_scoring
+
+    cells = M.with_class_slots(compact_from_wide(clean(spark, small_dir)))
+    model = M.build_pipeline(
+        P.COMPACT_FEATURES, M.decision_tree(maxDepth=5, maxBins=40), max_categories=P.MAX_CATEGORIES
+    ).fit(cells)
+    requests = spark.read.parquet(f"{small_dir}/score_requests.parquet")
+    staged = os.path.join(scratch, "staged")
+    parts = _split_into_files(requests, staged, 3, ["request_id"])
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    run = os.path.join(scratch, "run")
+    for upto in (1, 3):
+        for p in parts[:upto]:
+            target = os.path.join(landing, os.path.basename(p))
+            if not os.path.exists(target):
+                os.rename(p, target)
+        q = start_request_scoring(
+            _feed_stream(spark, requests.schema, landing), model,
+            f"{run}/predictions", f"{run}/quarantine", f"{run}/checkpoint",
+        )
+        q.awaitTermination()
+    got = spark.read.parquet(f"{run}/predictions").select("request_id", "cell_id", "prediction")
+    want = model.transform(valid_requests(requests)).select("request_id", "cell_id", "prediction")
+    assert got.count() == want.count() == got.select("request_id").distinct().count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    bad = spark.read.parquet(f"{run}/quarantine").select("request_id", "reasons")
+    assert bad.exceptAll(invalid_requests(requests)).count() == 0
+    assert invalid_requests(requests).exceptAll(bad).count() == 0
