@@ -53,11 +53,15 @@ def prediction_reasons(
 
 
 def validate_predictions(preds: DataFrame) -> DataFrame:
-    """Distinct scored rows that break a property of classifier output."""
+    """Distinct scored rows that break a property of classifier output.
+
+    Rows equal in (obs_id, model_name, scored_at) are copies, so only the
+    failing rows' narrow results are shuffled to remove them.
+    """
     return (
-        preds.distinct()
-        .select("obs_id", "model_name", "scored_at", prediction_reasons().alias("reasons"))
+        preds.select("obs_id", "model_name", "scored_at", prediction_reasons().alias("reasons"))
         .where(F.size("reasons") > 0)
+        .distinct()
     )
 
 

@@ -65,11 +65,16 @@ def observation_reasons(
 
 
 def quarantine_observations(feed: DataFrame) -> DataFrame:
-    """Distinct feed lines that training could not use, with their reasons."""
+    """Distinct feed lines that training could not use, with their reasons.
+
+    Lines equal in (obs_id, loaded_at) are copies, so the checks run on
+    every line first and only the failing lines' narrow results are
+    shuffled to remove the copies.
+    """
     return (
-        feed.distinct()
-        .select("obs_id", "loaded_at", "source_file", observation_reasons().alias("reasons"))
+        feed.select("obs_id", "loaded_at", "source_file", observation_reasons().alias("reasons"))
         .where(F.size("reasons") > 0)
+        .distinct()
     )
 
 
@@ -110,10 +115,11 @@ def clean_observations(feed: DataFrame) -> DataFrame:
 def duplicate_audit(feed: DataFrame) -> DataFrame:
     """Per source file: lines, distinct lines, repeats, cells and superseded lines.
 
-    One shuffle groups identical lines and counts their copies; a second,
-    on three narrow columns, finds each cell's newest load.
+    Lines equal in (obs_id, loaded_at) are copies, so one shuffle of three
+    narrow columns groups the copies and counts them; a second finds each
+    cell's newest load.
     """
-    copies = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("copies"))
+    copies = feed.groupBy("source_file", "obs_id", "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
     newest = F.max("loaded_at").over(Window.partitionBy("obs_id"))
     marked = copies.select(
         "source_file",
@@ -156,13 +162,14 @@ def _group_status(cols: list[str]) -> Column:
 def onehot_group_audit(feed: DataFrame) -> DataFrame:
     """Counts of well formed, empty, multiply set and invalid one-hot groups.
 
-    A single aggregation over the distinct lines yields all eight counts,
-    which are then turned into rows, so absent statuses still show 0.
+    Statuses are computed per line and copies (lines equal in obs_id and
+    loaded_at) removed on the narrow result; a single aggregation then
+    yields all eight counts, turned into rows so absent statuses show 0.
     """
     groups = [("wilderness", P.RAW_REGION_COLS), ("soil", P.RAW_SOIL_COLS)]
-    statuses = feed.distinct().select(
-        *[_group_status(cols).alias(g) for g, cols in groups]
-    )
+    statuses = feed.select(
+        "obs_id", "loaded_at", *[_group_status(cols).alias(g) for g, cols in groups]
+    ).distinct()
     aggs = [
         F.count_if(F.col(g) == s).alias(f"{g}__{s}")
         for g, _ in groups

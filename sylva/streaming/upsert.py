@@ -50,7 +50,7 @@ class CellUpsert:
         stage = f"{self.stage}/batch={batch_id}"
         if not path_exists(spark, f"{stage}/_COMMITTED"):
             self._stage_batch(spark, batch, batch_id, stage)
-        merged = spark.read.parquet(f"{stage}/merged")
+        merged = spark.read.parquet(f"{stage}/merged").repartition(self.buckets, "bucket")
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -73,10 +73,11 @@ class CellUpsert:
             if path_exists(spark, self.target):
                 touched = [r[0] for r in winners.select("bucket").distinct().collect()]
                 existing = spark.read.parquet(self.target).where(F.col("bucket").isin(touched))
+                existing = existing.select(*winners.columns)
+                merged = newest_per_key(existing.unionByName(winners), ["obs_id"], "loaded_at")
             else:
                 existing = winners.limit(0)
-            existing = existing.select(*winners.columns)
-            merged = newest_per_key(existing.unionByName(winners), ["obs_id"], "loaded_at")
+                merged = winners
             merged.write.mode("overwrite").parquet(f"{stage}/merged")
             if self.counts:
                 self._stage_counts(spark, winners, existing, batch_id, stage)
