@@ -50,11 +50,14 @@ def _memory_mb(text: str) -> int:
 
 
 def learner_settings(spark: SparkSession | None = None) -> dict:
-    """Tree-learner settings that change speed, not the fitted model.
+    """Tree-learner settings sized for speed within the executor heap.
 
     Node ids are cached between levels, and the statistics of as many
-    nodes as the executor heap allows are gathered per pass over the data
-    (each running task holds one block of up to ``maxMemoryInMB``).
+    nodes as the heap allows are gathered per pass over the data (each
+    running task holds one block of up to ``maxMemoryInMB``).  A single
+    tree does not depend on the block size; a forest's per-node feature
+    draws follow the node grouping, so a seed repeats a forest for a given
+    heap and core count.
     """
     budget = 256
     if spark is not None:
