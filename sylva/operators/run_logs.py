@@ -256,23 +256,66 @@ def _cells(text: Column) -> Column:
     return F.transform(inner, lambda c: F.trim(c))
 
 
+# Lines per block when finding runs of consecutive line numbers.
+RUN_BLOCK_LINES = 10_000
+
+
+def run_starts(df: DataFrame, key: str = "run_file", pos: str = "line_no", block: int = RUN_BLOCK_LINES) -> DataFrame:
+    """Add ``_run_start``: the first line number of each row's run of consecutive numbers.
+
+    Runs are found within blocks of ``block`` line numbers (a window per
+    file and block, so no task holds more than one block of a file), and a
+    run that crosses block borders is stitched through a running maximum
+    over one summary row per block.
+    """
+    blk = F.floor(F.col(pos) / block)
+    rows = df.withColumn("_blk", blk)
+    local = rows.withColumn(
+        "_isl", F.col(pos) - F.row_number().over(Window.partitionBy(key, "_blk").orderBy(pos))
+    ).withColumn("_local_start", F.min(pos).over(Window.partitionBy(key, "_blk", "_isl")))
+    blocks = local.groupBy(key, "_blk").agg(
+        F.min(pos).alias("_first"),
+        F.max(pos).alias("_last"),
+        F.count(F.lit(1)).alias("_n"),
+        F.max("_local_start").alias("_last_start"),
+    )
+    by_block = Window.partitionBy(key).orderBy("_blk")
+    single = F.col("_last") - F.col("_first") + 1 == F.col("_n")
+    continues = F.coalesce(F.lag("_last").over(by_block) == F.col("_first") - 1, F.lit(False))
+    blocks = blocks.withColumn("_continues", continues).withColumn(
+        "_reset", ~(single & F.col("_continues"))
+    )
+    blocks = blocks.withColumn(
+        "_true_last",
+        F.max(F.when(F.col("_reset"), F.col("_last_start"))).over(
+            by_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
+    ).withColumn(
+        "_true_first",
+        F.when(F.col("_continues"), F.lag("_true_last").over(by_block)).otherwise(F.col("_first")),
+    )
+    joined = local.join(blocks.select(key, "_blk", "_first", "_continues", "_true_first"), [key, "_blk"])
+    start = F.when(
+        (F.col("_local_start") == F.col("_first")) & F.col("_continues"), F.col("_true_first")
+    ).otherwise(F.col("_local_start"))
+    return joined.withColumn("_run_start", start).drop(
+        "_blk", "_isl", "_local_start", "_first", "_continues", "_true_first"
+    )
+
+
 def run_confusion_tables(lines: DataFrame) -> DataFrame:
     """Printed confusion tables back as (true label, predicted label, count) rows.
 
     A table follows its marker line: a border, a header of predicted labels,
     a border, then data rows up to the first line not starting with '|'.
-    Consecutive '|' lines form runs (line number minus their rank within
-    the file); the run starting four lines after a marker holds its data.
+    Lines starting with '|' form runs of consecutive line numbers; the run
+    starting four lines after a marker holds its data rows.
     """
     markers = _once(
         marked(lines, CONFUSION_MARK).where(F.col("text") == CONFUSION_MARK).select("run_file", "line_no")
     ).select("run_file", F.col("line_no").alias("table_line"))
     bars = _once(marked(lines, "|").select("run_file", "line_no", "text"))
-    w = Window.partitionBy("run_file").orderBy("line_no")
-    runs = bars.withColumn("_run", F.col("line_no") - F.row_number().over(w))
-    runs = runs.withColumn(
-        "_run_start", F.min("line_no").over(Window.partitionBy("run_file", "_run"))
-    )
+    runs = run_starts(bars)
     header = markers.join(
         bars.select(
             "run_file",

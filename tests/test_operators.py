@@ -219,3 +219,22 @@ def test_plans_stay_in_the_jvm(spark, small_dir):
                 run_reports.run_confusion_tables, profiles.sample_observations]:
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_run_starts_stitch_runs_across_blocks(spark):
+    from sylva.operators.run_logs import run_starts
+
+    numbers = [1, 2, 3, 5, 6, 7, 8, 9, 10, 11, 12, 13, 20, 21, 30, 31, 32, 33, 34]
+    rows = [("f", n) for n in numbers] + [("g", n) for n in [4, 5, 6, 7, 9]]
+    df = spark.createDataFrame(rows, "run_file string, line_no int")
+    brute = {}
+    for f in ("f", "g"):
+        ns = sorted(n for k, n in rows if k == f)
+        for n in ns:
+            start = n
+            while start - 1 in ns:
+                start -= 1
+            brute[(f, n)] = start
+    for block in (1, 2, 3, 4, 7, 100):
+        got = {(r["run_file"], r["line_no"]): r["_run_start"] for r in run_starts(df, block=block).collect()}
+        assert got == brute, block
