@@ -152,15 +152,19 @@ def confusion_pivot(
     return scored.groupBy(*by, label).agg(*cells).orderBy(*by, label)
 
 
-def evaluate_scores(preds: DataFrame, by: list[str] = ["model_name"]) -> dict[str, DataFrame]:
-    """Evaluate newest scores end to end.
+def checked_newest(preds: DataFrame) -> DataFrame:
+    """Newest score per (cell, model) with the names of its failed checks."""
+    return latest_predictions(preds).withColumn("reasons", prediction_reasons())
+
+
+def evaluate_scores(newest: DataFrame, by: list[str] = ["model_name"]) -> dict[str, DataFrame]:
+    """Evaluate checked newest scores (from :func:`checked_newest`) end to end.
 
     Returns ``summary`` (one row per model), ``invalid`` (rows failing a
     check, with reasons), ``confusion`` and ``per_class``.  Rows with a
     valid label and prediction are evaluated even when their probability
     vector fails a check.
     """
-    newest = latest_predictions(preds).withColumn("reasons", prediction_reasons())
     evaluated = newest.where(_is_class(F.col(P.LABEL)) & _is_class(F.col("prediction")))
     confusion = confusion_counts(evaluated, by)
     per_class = per_class_metrics(confusion, by)

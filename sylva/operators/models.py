@@ -49,24 +49,30 @@ def _memory_mb(text: str) -> int:
     return int(int(text) / (1024 * 1024))
 
 
+def executor_heap(spark: SparkSession) -> tuple[int, int]:
+    """(heap in MB, tasks running at once) of one executor of this session."""
+    conf = spark.sparkContext.getConf()
+    local = (spark.sparkContext.master or "").startswith("local")
+    heap = conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g")
+    tasks = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
+    return _memory_mb(heap), max(1, tasks)
+
+
 def learner_settings(spark: SparkSession | None = None) -> dict:
     """Tree-learner settings sized for speed within the executor heap.
 
     Node ids are cached between levels, and the statistics of as many
-    nodes as the heap allows are gathered per pass over the data (each
-    running task holds one block of up to ``maxMemoryInMB``).  A single
-    tree does not depend on the block size; a forest's per-node feature
-    draws follow the node grouping, so a seed repeats a forest for a given
-    heap and core count.
+    nodes as a quarter of the heap allows are gathered per pass over the
+    data (each running task holds one block of up to ``maxMemoryInMB``).
+    A single tree does not depend on the block size; a forest's per-node
+    feature draws follow the node grouping, so a seed repeats a forest for
+    a given heap and core count.
     """
     budget = 256
     if spark is not None:
-        conf = spark.sparkContext.getConf()
-        local = (spark.sparkContext.master or "").startswith("local")
-        heap = conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g")
-        tasks = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
-        budget = int(_memory_mb(heap) * 0.5 / max(1, tasks))
-    return {"maxMemoryInMB": max(32, min(1024, budget)), "cacheNodeIds": True}
+        heap, tasks = executor_heap(spark)
+        budget = int(heap * 0.25 / tasks)
+    return {"maxMemoryInMB": max(16, min(1024, budget)), "cacheNodeIds": True}
 
 
 def decision_tree(label: str = P.LABEL, seed: int = 42, **params) -> DecisionTreeClassifier:

@@ -50,9 +50,14 @@ def confusion_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Evaluate every model; write invalid rows, confusion counts and per-class metrics."""
+    """Evaluate every model; write invalid rows, confusion counts and per-class metrics.
+
+    The checked newest scores are written once, and every side table and
+    the summary are computed from that table.
+    """
     path = output_dir(spark, "evaluate_predictions", out_dir)
-    parts = ev.evaluate_scores(predictions(spark, data_dir), BY_MODEL)
+    newest = write_table(ev.checked_newest(predictions(spark, data_dir)), f"{path}/newest_scores")
+    parts = ev.evaluate_scores(newest, BY_MODEL)
     write_table(parts["invalid"], f"{path}/invalid_scores")
     write_table(parts["confusion"], f"{path}/confusion_counts", partitions=1)
     write_table(parts["per_class"], f"{path}/per_class_metrics", partitions=1)

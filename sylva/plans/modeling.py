@@ -22,6 +22,10 @@ from sylva.plans.common import output_dir, release, training_tables
 from sylva.workspace import write_table
 
 SEARCH_PARALLELISM = 4
+# Heap (MB per executor) from which the forest search also refits every
+# grid point while the validation fits run; smaller heaps refit the winner
+# afterwards.
+SPECULATIVE_REFIT_HEAP_MB = 4096
 TREE_GRID_COLUMNS = {
     "impurity": ("impurity", T.StringType()),
     "maxDepth": ("max_depth", T.IntegerType()),
@@ -313,7 +317,7 @@ class ForestSearch:
             self.tables["validation"],
             self.tables["train"],
             parallelism=SEARCH_PARALLELISM,
-            speculative_refit=True,
+            speculative_refit=M.executor_heap(spark)[0] >= SPECULATIVE_REFIT_HEAP_MB,
         )
         self.model = self.result.best_model
         self.forest = M.classifier_of(self.model)
