@@ -106,10 +106,13 @@ def clean_observations(feed: DataFrame) -> DataFrame:
 
     A cell whose current row fails is left out, even when an older row was
     valid.  Output is wide, keyed by ``obs_id`` with ``survey_tile`` kept.
+    Each line is checked before the newest line per cell is chosen, so a
+    job that needs only a few columns shuffles those and the check flag,
+    not all 60 columns.
     """
-    current = current_observations(feed)
-    valid = current.where(F.size(observation_reasons()) == 0)
-    return to_wide(valid, keep=["obs_id", "survey_tile"])
+    checked = feed.withColumn("_valid", F.size(observation_reasons()) == 0)
+    current = current_observations(checked)
+    return to_wide(current.where(F.col("_valid")), keep=["obs_id", "survey_tile"])
 
 
 def duplicate_audit(feed: DataFrame) -> DataFrame:
