@@ -149,12 +149,13 @@ def simple_tree_report(spark: SparkSession, data_dir: str, seed: int = 42, out_d
     """
     run = DefaultTree(spark, data_dir, seed, "simple_tree_report", out_dir)
     try:
-        return _simple_tree_metrics(spark, run)
+        return simple_tree_metrics(spark, run)
     finally:
         run.release()
 
 
-def _simple_tree_metrics(spark: SparkSession, run: DefaultTree) -> DataFrame:
+def simple_tree_metrics(spark: SparkSession, run: DefaultTree) -> DataFrame:
+    """Write the default tree's rules, importances, training scores and pivot; return its metrics."""
     d = run.run_dir
     write_table(M.tree_nodes(spark, run.tree, P.WIDE_FEATURES, f"{d}/tree_model"), f"{d}/tree_rules", 1)
     write_table(M.feature_importance(spark, run.tree, P.WIDE_FEATURES), f"{d}/feature_importance", 1)
