@@ -6,6 +6,7 @@ from sylva.functions.columns import (
     has_invalid_indicator,
     keyed_hash,
     keyed_part,
+    non_null_strings,
     recode,
     set_count,
     strip_one_cr,
@@ -17,6 +18,7 @@ __all__ = [
     "has_invalid_indicator",
     "keyed_hash",
     "keyed_part",
+    "non_null_strings",
     "recode",
     "set_count",
     "strip_one_cr",

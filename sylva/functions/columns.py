@@ -53,10 +53,16 @@ def set_count(cols: Sequence[str]) -> Column:
 
 def has_invalid_indicator(cols: Sequence[str]) -> Column:
     """True when some indicator holds a value other than 0, 1 or NULL."""
-    return F.exists(
-        F.array(*[F.col(c) for c in cols]),
-        lambda v: v.isNotNull() & ~v.isin(0, 1),
-    )
+    return F.greatest(*[F.coalesce(~F.col(c).isin(0, 1), F.lit(False)) for c in cols])
+
+
+def non_null_strings(*items: Column) -> Column:
+    """Array of the non-NULL items in order; the items must be distinct.
+
+    ``array_except`` with a NULL-only array keeps the generated code path,
+    where a lambda filter would fall back to interpretation.
+    """
+    return F.array_except(F.array(*items), F.array(F.lit(None).cast("string")))
 
 
 def recode(col: str | Column, mapping: dict, default=None) -> Column:

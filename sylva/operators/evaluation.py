@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylva import presets as P
+from sylva.functions import non_null_strings
 from sylva.operators.observations import newest_per_key
 
 PREDICTION_CHECKS = ["label", "prediction", "probability_missing", "slot0", "sum", "argmax"]
@@ -33,23 +34,28 @@ def _is_class(c: Column) -> Column:
 def prediction_reasons(
     label: str = P.LABEL, prediction: str = "prediction", probability: str = "probability"
 ) -> Column:
-    """Failed output checks of a scored row, in check order."""
+    """Failed output checks of a scored row, in check order.
+
+    A well-formed vector has exactly 8 slots, so its checks are written
+    over the 8 fixed positions and stay on the generated code path.
+    """
     p = F.col(probability)
+    slots = [F.get(p, i) for i in range(8)]
     missing = F.coalesce(
-        p.isNull() | (F.size(p) != 8) | F.exists(p, lambda x: x.isNull()), F.lit(True)
+        p.isNull() | (F.size(p) != 8) | F.greatest(*[x.isNull() for x in slots]), F.lit(True)
     )
-    total = F.aggregate(p, F.lit(0.0), lambda a, x: a + x)
+    total = sum(slots[1:], slots[0])
     pred = F.col(prediction)
     at_pred = F.when(_is_class(pred), F.get(p, pred.cast("int")))
     checks = [
         ("label", ~_is_class(F.col(label))),
         ("prediction", ~_is_class(pred)),
         ("probability_missing", missing),
-        ("slot0", ~missing & (F.get(p, 0) != 0)),
+        ("slot0", ~missing & (slots[0] != 0)),
         ("sum", ~missing & (F.abs(total - 1) > 0.001)),
         ("argmax", ~missing & F.coalesce(at_pred < F.array_max(p), F.lit(True))),
     ]
-    return F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in checks]))
+    return non_null_strings(*[F.when(c, F.lit(n)) for n, c in checks])
 
 
 def validate_predictions(preds: DataFrame) -> DataFrame:

@@ -62,8 +62,8 @@ def learner_settings(spark: SparkSession | None = None) -> dict:
     """Tree-learner settings sized for speed within the executor heap.
 
     Node ids are cached between levels, and the statistics of as many
-    nodes as a quarter of the heap allows are gathered per pass over the
-    data (each running task holds one block of up to ``maxMemoryInMB``).
+    nodes as half the heap (a quarter below 4 GB) allows are gathered per
+    pass over the data (each running task holds one block of up to ``maxMemoryInMB``).
     A single tree does not depend on the block size; a forest's per-node
     feature draws follow the node grouping, so a seed repeats a forest for
     a given heap and core count.
@@ -71,7 +71,8 @@ def learner_settings(spark: SparkSession | None = None) -> dict:
     budget = 256
     if spark is not None:
         heap, tasks = executor_heap(spark)
-        budget = int(heap * 0.25 / tasks)
+        share = 0.5 if heap >= 4096 else 0.25
+        budget = int(heap * share / tasks)
     return {"maxMemoryInMB": max(16, min(1024, budget)), "cacheNodeIds": True}
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sylva import presets as P
-from sylva.functions import has_invalid_indicator, set_count
+from sylva.functions import has_invalid_indicator, non_null_strings, set_count
 
 # Names of the validation checks, in the order they are reported.
 OBSERVATION_CHECKS = ["measurement_null", "hillshade_range", "label", "wilderness", "soil"]
@@ -61,7 +61,7 @@ def observation_reasons(
         ("wilderness", ~_group_ok(region_cols)),
         ("soil", ~_group_ok(soil_cols)),
     ]
-    return F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in checks]))
+    return non_null_strings(*[F.when(c, F.lit(n)) for n, c in checks])
 
 
 def quarantine_observations(feed: DataFrame) -> DataFrame:

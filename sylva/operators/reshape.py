@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sylva import presets as P
-from sylva.functions import first_set_index, recode
+from sylva.functions import first_set_index, non_null_strings, recode
 
 
 def onehot_to_index(
@@ -64,8 +64,8 @@ def unpivot_indicators(current: DataFrame) -> DataFrame:
 def indicator_names(current: DataFrame) -> DataFrame:
     """One row per set indicator (value 1): a group set twice gives two rows.
 
-    The array of names is filtered before it is exploded, so unset
-    indicators never become rows.
+    Unset indicators explode to NULL entries, which the filter that
+    follows in the same generated stage drops.
     """
     entries = F.array(
         *[
@@ -73,7 +73,11 @@ def indicator_names(current: DataFrame) -> DataFrame:
             for g, w, r in _indicator_entries()
         ]
     )
-    return current.select("obs_id", F.inline(F.array_compact(entries)))
+    return (
+        current.select("obs_id", F.explode(entries).alias("_e"))
+        .where(F.col("_e").isNotNull())
+        .select("obs_id", "_e.grp", "_e.indicator")
+    )
 
 
 def species_name(label) -> "F.Column":
@@ -83,9 +87,7 @@ def species_name(label) -> "F.Column":
 
 
 def _set_names(cols: list[str], names: list[str]):
-    return F.array_compact(
-        F.array(*[F.when(F.col(c) == 1, F.lit(n)) for c, n in zip(cols, names)])
-    )
+    return non_null_strings(*[F.when(F.col(c) == 1, F.lit(n)) for c, n in zip(cols, names)])
 
 
 def named_observations(current: DataFrame) -> DataFrame:
