@@ -37,13 +37,16 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
 
 # Rows per partition of a training table.  Tree learners shuffle one
 # statistics block per node and partition at every level, so deep trees
-# train faster on fewer, larger partitions.
+# train faster on fewer, larger partitions; a partition never holds more
+# than the upper bound, so a task's share of a large table stays bounded.
 TRAINING_ROWS_PER_PARTITION = 4000
+TRAINING_MAX_ROWS_PER_PARTITION = 1_000_000
 
 
 def training_partitions(spark: SparkSession, rows: int) -> int:
     cores = spark.sparkContext.defaultParallelism
-    return max(1, min(max(1, cores // 2), math.ceil(rows / TRAINING_ROWS_PER_PARTITION)))
+    few = min(max(1, cores // 2), math.ceil(rows / TRAINING_ROWS_PER_PARTITION))
+    return max(1, few, math.ceil(rows / TRAINING_MAX_ROWS_PER_PARTITION))
 
 
 def training_tables(
@@ -63,7 +66,8 @@ def training_tables(
     if compact:
         cells = compact_from_wide(cells, keep=["obs_id"])
     split = train_validation_test_split(cells)
-    table = write_table(training_layout(split), f"{run_dir}/cells")
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = write_table(training_layout(split, partitions=shuffle), f"{run_dir}/cells")
     parts = training_partitions(spark, table.count())
     table = training_layout(table, partitions=parts).persist()
     train = table.where(F.col("split") != "test").drop("split")
