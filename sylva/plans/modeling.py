@@ -76,7 +76,11 @@ class DefaultTree:
         self.run_dir = output_dir(spark, job, out_dir)
         self._tables = training_tables(spark, data_dir, self.run_dir)
         self.tables = _labelled(self._tables)
-        self.model = wide_tree_pipeline(seed, **P.TREE_DEFAULTS).fit(self.tables["train"])
+        try:
+            self.model = wide_tree_pipeline(seed, **P.TREE_DEFAULTS).fit(self.tables["train"])
+        except Exception:
+            release(self._tables)
+            raise
         self.tree = M.classifier_of(self.model)
 
     def release(self) -> None:
@@ -211,14 +215,18 @@ class TreeSearch:
         self._tables = training_tables(spark, data_dir, self.run_dir, compact=compact)
         self.tables = _labelled(self._tables)
         make = compact_tree_pipeline if compact else wide_tree_pipeline
-        self.result = tuning.holdout_search(
-            lambda point: make(seed, **point),
-            P.TREE_GRID,
-            self.tables["fit"],
-            self.tables["validation"],
-            self.tables["train"],
-            parallelism=SEARCH_PARALLELISM,
-        )
+        try:
+            self.result = tuning.holdout_search(
+                lambda point: make(seed, **point),
+                P.TREE_GRID,
+                self.tables["fit"],
+                self.tables["validation"],
+                self.tables["train"],
+                parallelism=SEARCH_PARALLELISM,
+            )
+        except Exception:
+            release(self._tables)
+            raise
 
     def board(self) -> DataFrame:
         return leaderboard(self.spark, self.result, TREE_GRID_COLUMNS)
@@ -311,15 +319,19 @@ class ForestSearch:
         self.run_dir = output_dir(spark, job, out_dir)
         self._tables = training_tables(spark, data_dir, self.run_dir, compact=True)
         self.tables = _labelled(self._tables)
-        self.result = tuning.holdout_search(
-            lambda point: compact_forest_pipeline(seed, **point),
-            P.FOREST_GRID,
-            self.tables["fit"],
-            self.tables["validation"],
-            self.tables["train"],
-            parallelism=SEARCH_PARALLELISM,
-            speculative_refit=M.executor_heap(spark)[0] >= SPECULATIVE_REFIT_HEAP_MB,
-        )
+        try:
+            self.result = tuning.holdout_search(
+                lambda point: compact_forest_pipeline(seed, **point),
+                P.FOREST_GRID,
+                self.tables["fit"],
+                self.tables["validation"],
+                self.tables["train"],
+                parallelism=SEARCH_PARALLELISM,
+                speculative_refit=M.executor_heap(spark)[0] >= SPECULATIVE_REFIT_HEAP_MB,
+            )
+        except Exception:
+            release(self._tables)
+            raise
         self.model = self.result.best_model
         self.forest = M.classifier_of(self.model)
 
@@ -340,12 +352,14 @@ class ForestSearch:
 def tune_forest_categorical(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """The main model: tune the categorical forest, then report, explain and score.
 
-    Writes the best forest's parameters, its ranked importances and the
-    test cells' predictions made without the label column.
+    Writes the 4-point leaderboard, the best forest's parameters, its
+    ranked importances and the test cells' predictions made without the
+    label column.
     """
     s = ForestSearch(spark, data_dir, seed, "tune_forest_categorical", out_dir)
     try:
         d = s.run_dir
+        write_table(leaderboard(spark, s.result, FOREST_GRID_COLUMNS), f"{d}/leaderboard", 1)
         write_table(s.params(), f"{d}/model_params", 1)
         write_table(s.importance(), f"{d}/feature_importance", 1)
         unlabelled = s.tables["test"].drop(P.LABEL)
