@@ -94,3 +94,14 @@ def test_forest_on_compact_cells(spark, small_dir):
     row = modeling.fit_forest(spark, small_dir).first()
     assert row["num_trees"] == 10 and row["max_tree_depth"] <= 20
     assert 0 <= row["test_accuracy"] <= 1
+
+
+def test_search_jobs_agree_and_parts_match_split(spark, small_dir):
+    winner = modeling.holdout_search(spark, small_dir).first()
+    board = modeling.search_leaderboard(spark, small_dir).orderBy("rank").first()
+    assert winner["grid_index"] == board["grid_index"]
+    assert winner["validation_accuracy"] == board["validation_accuracy"]
+    parts = {r["split"]: r for r in modeling.train_test_accuracy(spark, small_dir).collect()}
+    split = {r["split"]: r["count"] for r in profiles.train_test_split(spark, small_dir).groupBy("split").count().collect()}
+    assert {k: v["rows"] for k, v in parts.items()} == split
+    assert all(0 <= v["accuracy"] <= 1 for v in parts.values())
