@@ -11,6 +11,8 @@ after any failure publishes exactly the same result.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +22,9 @@ from sylva.operators.observations import newest_per_key
 from sylva.workspace import path_exists
 
 DEFAULT_BUCKETS = 64
+# With automatic sizing, the first batch sets the bucket count to hold about
+# this many rows per bucket (a power of two, at least 8).
+ROWS_PER_BUCKET = 500_000
 
 
 def _bucket(buckets: int):
@@ -39,15 +44,35 @@ def _latest_counts(spark: SparkSession, counts_path: str, before: int) -> DataFr
 class CellUpsert:
     """foreachBatch handler that merges micro-batches into the current-cell table."""
 
-    def __init__(self, target: str, stage: str, counts: str | None, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, target: str, stage: str, counts: str | None, buckets: int | None = DEFAULT_BUCKETS):
         self.target = target
         self.stage = stage
         self.counts = counts
         self.buckets = buckets
 
+    def _resolve_buckets(self, spark: SparkSession, batch: DataFrame) -> int:
+        """The table's bucket count: given, recorded by an earlier batch, or sized now.
+
+        An automatic count is chosen from the first batch and recorded
+        next to the stages, so every later batch and restart uses it.
+        """
+        if self.buckets:
+            return self.buckets
+        record = f"{self.stage}/_buckets"
+        if path_exists(spark, record):
+            self.buckets = int(spark.read.parquet(record).first()[0])
+            return self.buckets
+        if path_exists(spark, self.target):
+            raise ValueError("the target exists without a recorded bucket count; pass buckets")
+        wanted = max(1, math.ceil(batch.count() / ROWS_PER_BUCKET))
+        self.buckets = max(8, 1 << (wanted - 1).bit_length())
+        spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(record)
+        return self.buckets
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stage = f"{self.stage}/batch={batch_id}"
+        self._resolve_buckets(spark, batch)
         if not path_exists(spark, f"{stage}/_COMMITTED"):
             self._stage_batch(spark, batch, batch_id, stage)
         merged = spark.read.parquet(f"{stage}/merged").repartition(self.buckets, "bucket")
@@ -111,13 +136,14 @@ def start_observation_upsert(
     target: str,
     checkpoint: str,
     counts: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the upsert of a streaming observation feed into ``target``.
 
     ``counts``, when given, also keeps cells per survey day and label
     current, with a correction moving a cell from its old count to its new.
+    ``buckets=None`` sizes the bucket count from the first batch.
     """
     handler = CellUpsert(target, f"{checkpoint}/stage", counts, buckets)
     writer = source.writeStream.foreachBatch(handler).option("checkpointLocation", f"{checkpoint}/progress")

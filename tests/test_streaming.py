@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from sylva.operators import observations as obs
@@ -22,7 +24,8 @@ def _feed_stream(spark, schema, folder):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder + "/*/*.parquet")
 
 
-def test_upsert_and_counts_survive_restart(spark, odd_dir, scratch):
+@pytest.mark.parametrize("buckets", [8, None])
+def test_upsert_and_counts_survive_restart(spark, odd_dir, scratch, buckets):
     feed = spark.read.parquet(f"{odd_dir}/cover_observations.parquet")
     staged = os.path.join(scratch, "staged")
     parts = _split_into_files(feed, staged, 5, ["obs_id", "loaded_at"])
@@ -36,7 +39,7 @@ def test_upsert_and_counts_survive_restart(spark, odd_dir, scratch):
                 os.rename(p, target)
         q = start_observation_upsert(
             _feed_stream(spark, feed.schema, landing), f"{run}/current", f"{run}/checkpoint",
-            counts=f"{run}/counts", buckets=8,
+            counts=f"{run}/counts", buckets=buckets,
         )
         q.awaitTermination()
     current = read_current_cells(spark, f"{run}/current")
