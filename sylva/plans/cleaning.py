@@ -43,14 +43,17 @@ def clean_observations(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file: lines, distinct lines, repeats, cells and lines later superseded."""
     return obs.duplicate_audit(feed(spark, data_dir))
 
 
 def onehot_group_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each one-hot group is well formed, empty, multiply set or invalid."""
     return obs.onehot_group_audit(feed(spark, data_dir))
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per feed column, in stored order."""
     return obs.null_audit(feed(spark, data_dir))
 
 

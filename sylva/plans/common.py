@@ -16,22 +16,27 @@ from sylva.workspace import new_run_dir, write_table
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observation feed: one row per loaded line."""
     return read_table(spark, data_dir, "cover_observations")
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell's newest loaded line."""
     return obs.current_observations(feed(spark, data_dir))
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean wide training table."""
     return obs.clean_observations(feed(spark, data_dir))
 
 
 def clean_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean cells with their keyed train/test part."""
     return train_test_split(clean(spark, data_dir))
 
 
 def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
+    """``out_dir`` if given, else a fresh run folder for ``job``."""
     return out_dir.rstrip("/") if out_dir else new_run_dir(spark, job)
 
 
@@ -44,6 +49,7 @@ TRAINING_MAX_ROWS_PER_PARTITION = 1_000_000
 
 
 def training_partitions(spark: SparkSession, rows: int) -> int:
+    """Partitions of a training table of ``rows`` rows."""
     cores = spark.sparkContext.defaultParallelism
     few = min(max(1, cores // 2), math.ceil(rows / TRAINING_ROWS_PER_PARTITION))
     return max(1, few, math.ceil(rows / TRAINING_MAX_ROWS_PER_PARTITION))
@@ -81,6 +87,7 @@ def training_tables(
 
 
 def release(tables: dict[str, DataFrame]) -> None:
+    """Drop the cached training table."""
     tables["all"].unpersist()
 
 
@@ -93,14 +100,17 @@ _S = P.RAW_SOIL_COLS
 
 
 def set_count_sql(cols: list[str]) -> str:
+    """SQL count of indicators equal to 1."""
     return " + ".join(f"CAST(coalesce({c} = 1, false) AS INTEGER)" for c in cols)
 
 
 def invalid_sql(cols: list[str]) -> str:
+    """SQL test for an indicator value other than 0, 1 or NULL."""
     return " OR ".join(f"({c} IS NOT NULL AND {c} NOT IN (0, 1))" for c in cols)
 
 
 def group_bad_sql(cols: list[str]) -> str:
+    """SQL test for a one-hot group that is not exactly one valid 1."""
     return f"(({set_count_sql(cols)}) <> 1 OR coalesce({invalid_sql(cols)}, false))"
 
 

@@ -14,38 +14,47 @@ BY_MODEL = ["model_name"]
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored cells of earlier model runs."""
     return read_table(spark, data_dir, "cover_predictions")
 
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest score per cell and model, with a known label."""
     return ev.newest_labelled(predictions(spark, data_dir))
 
 
 def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest score per cell and model."""
     return ev.latest_predictions(predictions(spark, data_dir))
 
 
 def validate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct scored rows that break a property of classifier output."""
     return ev.validate_predictions(predictions(spark, data_dir))
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of cells each model predicted correctly, on its newest scores."""
     return ev.accuracy(scored(spark, data_dir), BY_MODEL)
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts per model in long form."""
     return ev.confusion_counts(scored(spark, data_dir), BY_MODEL)
 
 
 def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support, predictions, hits, precision, recall and F1 per model and class."""
     return ev.per_class_metrics(confusion_counts(spark, data_dir), BY_MODEL)
 
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support-weighted F1 per model."""
     return ev.weighted_f1(per_class_metrics(spark, data_dir), BY_MODEL)
 
 
 def confusion_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide confusion table per model, predicted labels 1 to 7 as columns."""
     return ev.confusion_pivot(scored(spark, data_dir), BY_MODEL)
 
 
@@ -65,6 +74,7 @@ def evaluate_predictions(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def accuracy_by_tile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy per model and survey tile of the scored cell."""
     return ev.accuracy_by_tile(scored(spark, data_dir), current(spark, data_dir))
 
 

@@ -23,101 +23,125 @@ from sylva.plans.common import (
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean cells per cover type, in label order."""
     return prof.class_counts(clean(spark, data_dir))
 
 
 def class_priors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cover type's share of the clean cells: the random-guess priors."""
     return prof.class_priors(clean(spark, data_dir))
 
 
 def class_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest class count over smallest, with both classes named."""
     return prof.class_imbalance(clean(spark, data_dir))
 
 
 def split_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean cells per split part and cover type, with shares within each part."""
     return prof.split_class_counts(clean_with_split(spark, data_dir))
 
 
 def named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The named shape of the current cells, one row per set region and soil."""
     return reshape.named_observations(current(spark, data_dir))
 
 
 def class_by_soil(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named rows per soil and species: the cover-versus-soil chart data."""
     return prof.class_by_group(named(spark, data_dir), "Soil")
 
 
 def class_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named rows per region and species: the cover-versus-region chart data."""
     return prof.class_by_group(named(spark, data_dir), "Region")
 
 
 def species_order() -> dict[str, int]:
+    """Label number of each species name, used to break ties."""
     return {name: i + 1 for i, name in enumerate(P.SPECIES_NAMES)}
 
 
 def soil_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per soil: species count, the dominant species and its share."""
     counts = prof.class_by_group(named(spark, data_dir), "Soil")
     return prof.group_dominance(counts, "Soil", P.LABEL, species_order())
 
 
 def slope_elevation_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean cells per 2-degree slope band, 50 m elevation band and label."""
     return prof.class_density_2d(clean(spark, data_dir))
 
 
 def class_by_tile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean cells per survey tile and label, with each label's share of its tile."""
     return prof.class_by_tile(clean(spark, data_dir))
 
 
 def compact_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current cells with region and soil decoded into two indexes."""
     return reshape.compact_observations(current(spark, data_dir))
 
 
 def unpivot_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current cells' 44 indicators as one key/value row each."""
     return reshape.unpivot_indicators(current(spark, data_dir))
 
 
 def indicator_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of the set indicators of each current cell."""
     return reshape.indicator_names(current(spark, data_dir))
 
 
 def named_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current cells with region, soil and species names."""
     return named(spark, data_dir)
 
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted levels and 1-based codes of the named shape's text columns."""
     return reshape.category_levels(named(spark, data_dir), [P.LABEL, "Region", "Soil"])
 
 
 def feature_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate cut points of the ten measurements at 32 equal-frequency bins."""
     return prof.feature_quantile_bins(clean(spark, data_dir), P.MEASUREMENTS)
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct values of every wide column of the clean cells."""
     return prof.approx_column_cardinality(clean(spark, data_dir), P.WIDE_COLUMNS)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean cell's 54 features as one array, with its label."""
     return feat.assemble_array(clean(spark, data_dir), P.WIDE_FEATURES, keep=["obs_id"])
 
 
 def index_categorical_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categorical compact slots (at most 40 values) and their category indexes."""
     compact = reshape.compact_from_wide(clean(spark, data_dir))
     return feat.index_categorical_slots(compact, P.COMPACT_FEATURES)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean cell's keyed 90/10 part."""
     return clean_with_split(spark, data_dir).select("obs_id", "split")
 
 
 def train_validation_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean cell's keyed 81/9/10 part."""
     return sampling.train_validation_test_split(clean(spark, data_dir)).select("obs_id", "split")
 
 
 def sample_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly 250,000 clean cells (or all), ranked by their keyed hash."""
     cells = clean(spark, data_dir).drop("survey_tile")
     return sampling.sample_exact(cells, n=P.SAMPLE_SIZE, seed=P.SAMPLE_SEED)
 
 
 def random_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected accuracy of guessing by training priors on the test part."""
     return baseline_of(clean_with_split(spark, data_dir))
 
 

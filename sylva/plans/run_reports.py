@@ -10,34 +10,42 @@ from sylva.sources import read_table
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark runs' raw output lines."""
     return read_table(spark, data_dir, "report_lines")
 
 
 def run_log_timings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(cores, stage, elapsed ms) of every bench record."""
     return run_logs.run_log_timings(lines(spark, data_dir))
 
 
 def scaling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean time, speed-up and efficiency per data set, stage and core count."""
     return run_logs.scaling_report(run_log_timings(spark, data_dir))
 
 
 def run_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Printed accuracies and completion of every run."""
     return run_logs.run_accuracy_report(lines(spark, data_dir))
 
 
 def run_tree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth and node count of every printed tree summary."""
     return run_logs.run_tree_sizes(lines(spark, data_dir))
 
 
 def run_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Printed importance rankings per run and model."""
     return run_logs.run_feature_importance(lines(spark, data_dir))
 
 
 def run_forest_elapsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start, elapsed and end time of every timed stage."""
     return run_logs.run_forest_elapsed(lines(spark, data_dir))
 
 
 def run_confusion_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Printed confusion tables as (true, predicted, count) rows."""
     return run_logs.run_confusion_tables(lines(spark, data_dir))
 
 
