@@ -117,6 +117,7 @@ def build_pipeline(features: list[str], classifier, max_categories: int | None =
 
 
 def classifier_of(model: PipelineModel):
+    """The fitted classifier, the last stage of a pipeline model."""
     return model.stages[-1]
 
 
@@ -202,6 +203,7 @@ def model_params(model) -> list[tuple[str, str]]:
 
 
 def forest_summary(forest) -> dict:
+    """Tree count, total node count and largest tree depth of a fitted forest."""
     trees = forest.trees
     return {
         "num_trees": len(trees),

@@ -28,6 +28,7 @@ def expand_grid(grid: dict[str, list]) -> list[dict]:
 
 
 def accuracy_of(model: PipelineModel, df: DataFrame, label: str = P.LABEL) -> float:
+    """Share of rows of ``df`` that ``model`` predicts correctly (one aggregation)."""
     row = (
         model.transform(df)
         .agg(F.avg((F.col(label) == F.col("prediction")).cast("double")).alias("a"))
@@ -38,6 +39,8 @@ def accuracy_of(model: PipelineModel, df: DataFrame, label: str = P.LABEL) -> fl
 
 @dataclass
 class SearchResult:
+    """Grid points, their validation accuracies, the winner and its refitted model."""
+
     points: list[dict]
     validation_accuracy: list[float]
     best_index: int
