@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable
 from itertools import groupby
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window as W, functions as F
 
-from sylva.llm.common import read
+from sylva.llm.common import map_texts, read
 
 #: First code point of each run of scripts that languages share or don't; "" is undecided.
 SCRIPT_STARTS = {
@@ -92,8 +92,12 @@ class WordScores(dict[str, int]):
 
     def __init__(self, model: Model) -> None:
         self.model = model
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
         self.new: list[str] = []
-        self.scores = np.empty((0, len(model.languages)))
+        self.scores = np.empty((0, len(self.model.languages)))
         self.letters = np.empty(0)
 
     def __missing__(self, word: str) -> int:
@@ -182,39 +186,35 @@ def identify_languages(
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
+    keep_text: bool = True,
 ) -> DataFrame:
-    """``doc, lang_pred, score, spans`` for each row of ``docs``.
+    """``docs`` with ``lang_pred``, ``score`` and ``spans``.
 
     Languages are learned from rows where ``may_train`` holds and ``lang_col``
     isn't NULL; predictions use the text alone.  ``score`` is the predicted
     language's share of the letters.  A text that is NULL or has no letter is
     ``und`` with score 0, as is every text if nothing could be learned.  Words
-    in a script that no learned language uses decide nothing.
+    in a script that no learned language uses decide nothing.  Columns of
+    ``docs`` named like an added one are replaced.
     """
     model = learn(training_texts(docs.where(may_train), id_col, text_col, lang_col))
     span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describer() -> Callable[[list[str | None]], list[pa.Array]]:
         words = WordScores(model)
-        for batch in batches:
+
+        def columns(texts: list[str | None]) -> list[pa.Array]:
             if len(words) > CACHED_WORDS:
-                words = WordScores(model)
-            texts = batch.column(1).to_pylist()
-            per_text = [np.array([words[w] for w in WORD.findall(x or "")], np.int64) for x in texts]
+                words.forget()
+            rows = [np.array([words[w] for w in WORD.findall(x or "")], np.int64) for x in texts]
             words.settle()
-            found = [describe(x, own, words) for x, own in zip(texts, per_text, strict=True)]
-            lang, score, spans = zip(*found, strict=True) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(spans, pa.list_(span))],
-                ["doc", "lang_pred", "score", "spans"],
-            )
-
-    source = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string"))
-    return source.mapInArrow(
-        rows,
-        f"doc {source.schema[0].dataType.simpleString()}, lang_pred string, score double, "
-        "spans array<struct<start:int,end:int,lang:string>>",
-    )
+            lang, score, spans = zip(*[describe(x, own, words) for x, own in zip(texts, rows, strict=True)], strict=True)
+            return [pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(spans, pa.list_(span))]
+
+        return columns
+
+    added = {"lang_pred": "string", "score": "double", "spans": "array<struct<start:int,end:int,lang:string>>"}
+    return map_texts(docs, text_col, describer, added, keep_text)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -224,5 +224,6 @@ def held_out(doc_id: Column) -> Column:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned from three quarters of them."""
-    found = identify_languages(read(spark, data_dir, "documents"), ~held_out(F.col("doc_id")))
-    return found.select(F.col("doc").alias("doc_id"), held_out(F.col("doc")).alias("held_out"), "lang_pred", "score")
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    found = identify_languages(docs, ~held_out(F.col("doc_id")), keep_text=False)
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
