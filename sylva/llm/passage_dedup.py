@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sylva.llm.common import read, stage
+from sylva.llm.common import read
 from sylva.llm.suffix_array import repeats_predecessor, suffix_array
 
 MIN_BYTES = 50
@@ -27,6 +27,8 @@ ANCHOR_BYTES = 16
 SLICE_BYTES = 4 << 20
 ANCHOR_SHARD_BYTES = 32 << 20
 TEXT_SHARD_BYTES = 4 << 20
+#: A run of stretches with one anchor, and the part of the anchor that deals it into a text shard.
+RUN = np.dtype([("start", "<u4"), ("length", "<u4"), ("key", "<u4")])
 NOWHERE = np.iinfo(np.int64).max
 
 
@@ -106,7 +108,7 @@ def unpacked(table: pa.Table, column: str, kind: str) -> np.ndarray:
 
 
 def shared_runs(docs: DataFrame, n_shards: int, min_bytes: int) -> DataFrame:
-    """``doc, start, length, anchor`` of each run whose anchor occurs in two or more documents."""
+    """``doc, runs``: the runs whose anchors occur in two or more documents, packed by document and shard."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts, _ in text_slices(batches):
@@ -126,21 +128,18 @@ def shared_runs(docs: DataFrame, n_shards: int, min_bytes: int) -> DataFrame:
         order = np.argsort(anchor, kind="stable")
         first = np.flatnonzero(np.append(True, np.diff(anchor[order]) != 0))
         several = np.minimum.reduceat(doc[order], first) < np.maximum.reduceat(doc[order], first)
-        found = order[np.repeat(several, np.diff(np.append(first, len(order))))]
-        return pa.table(
-            {
-                "doc": doc[found],
-                "start": unpacked(shard, "starts", "<u4")[found].astype(np.int64),
-                "length": unpacked(shard, "lengths", "<u4")[found].astype(np.int64),
-                "anchor": anchor[found],
-            }
-        )
+        found = np.sort(order[np.repeat(several, np.diff(np.append(first, len(order))))])
+        runs = np.empty(len(found), RUN)
+        runs["start"] = unpacked(shard, "starts", "<u4")[found]
+        runs["length"] = unpacked(shard, "lengths", "<u4")[found]
+        runs["key"] = anchor[found].view(np.uint64) >> np.uint64(32)
+        doc = doc[found]  # each document's anchors lie together
+        cuts = np.flatnonzero(np.diff(doc)) + 1
+        own = doc[np.append(0, cuts)] if len(doc) else doc
+        parts = [x.tobytes() for x in np.split(runs, cuts)] if len(doc) else []
+        return pa.table({"doc": own, "runs": pa.array(parts, pa.binary())})
 
-    return (
-        docs.mapInArrow(pack, PACKED)
-        .groupBy("shard")
-        .applyInArrow(match, "doc long, start long, length long, anchor long")
-    )
+    return docs.mapInArrow(pack, PACKED).groupBy("shard").applyInArrow(match, "doc long, runs binary")
 
 
 def first_owners(texts: list[bytes], owners: np.ndarray, min_bytes: int) -> list[np.ndarray]:
@@ -165,22 +164,20 @@ def first_owners(texts: list[bytes], owners: np.ndarray, min_bytes: int) -> list
 def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """``doc, spans``: runs of bytes that earlier documents have, in order, from ``docs`` (a long ``doc``, binary ``text``)."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    runs = stage(shared_runs(docs, total // ANCHOR_SHARD_BYTES + 1, min_bytes), "shared-runs")
-    n_shards = (runs.agg(F.sum("length")).first()[0] or 0) // TEXT_SHARD_BYTES + 1
-    by_doc = runs.groupBy(F.col("doc").alias("__doc")).agg(
-        F.collect_list(F.struct("start", "length", "anchor")).alias("runs")
-    )
+    n_shards = total // TEXT_SHARD_BYTES + 1
+    runs = shared_runs(docs, total // ANCHOR_SHARD_BYTES + 1, min_bytes)
+    by_doc = runs.groupBy(F.col("doc").alias("__doc")).agg(F.collect_list("runs").alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The text of each run, packed by shard; runs with equal text are one, with all their places."""
         for ids, texts, batch in text_slices(batches):
-            runs = batch.column(2)
-            own = runs.flatten()
-            start, length, anchor = (own.field(i).to_numpy() for i in range(3))
-            of = np.repeat(np.arange(len(ids)), runs.value_lengths().to_numpy())
-            shards = (anchor.view(np.uint64) // np.uint64(1 << 20) % np.uint64(n_shards)).astype(np.int32)
+            packed_runs = [b"".join(x) for x in batch.column(2).to_pylist()]
+            runs = np.frombuffer(b"".join(packed_runs), RUN)
+            start, length = runs["start"].astype(np.int64), runs["length"].astype(np.int64)
+            of = np.repeat(np.arange(len(ids)), [len(x) // RUN.itemsize for x in packed_runs])
+            shards = (runs["key"] % n_shards).astype(np.int32)
             order = np.argsort(shards, kind="stable")
-            rows: dict[str, list] = {"shard": [], "docs": [], "starts": [], "lengths": [], "anchors": []}
+            rows: dict[str, list] = {"shard": [], "docs": [], "starts": [], "lengths": [], "texts": []}
             for group in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
                 if len(group):
                     parts = [texts[i][a : a + n] for i, a, n in zip(of[group].tolist(), start[group].tolist(), length[group].tolist(), strict=True)]
@@ -188,7 +185,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
                     rows["docs"].append(ids[of[group]].tobytes())
                     rows["starts"].append(start[group].astype("<u4").tobytes())
                     rows["lengths"].append(length[group].astype("<u4").tobytes())
-                    rows["anchors"].append(b"".join(parts))
+                    rows["texts"].append(pa.compress(b"".join(parts), "zstd", asbytes=True))
             yield pa.RecordBatch.from_pydict(
                 rows, pa.schema([("shard", pa.int32()), *[(c, pa.binary()) for c in list(rows)[1:]]])
             )
@@ -196,7 +193,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     def judge(shard: pa.Table) -> pa.Table:
         """Spans to remove, from all runs of a shard."""
         doc, start, length = (unpacked(shard, c, k) for c, k in (("docs", "<i8"), ("starts", "<u4"), ("lengths", "<u4")))
-        joined = b"".join(shard["anchors"].to_pylist())
+        sizes = [int(np.frombuffer(x, "<u4").sum(dtype=np.int64)) for x in shard["lengths"].to_pylist()]
+        texts = zip(shard["texts"].to_pylist(), sizes, strict=True)
+        joined = b"".join([pa.decompress(x, n, "zstd", asbytes=True) for x, n in texts])
         stops = np.cumsum(length.astype(np.int64)).tolist()
         number: dict[bytes, int] = {}
         which = np.array([number.setdefault(joined[b - n : b], len(number)) for b, n in zip(stops, length.tolist(), strict=True)])
@@ -218,7 +217,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     found = (
         docs.join(by_doc.hint("shuffle_hash"), F.col("doc") == F.col("__doc"))
         .select("doc", "text", "runs")
-        .mapInArrow(cut, PACKED)
+        .mapInArrow(cut, PACKED.replace("anchors", "texts"))
         .groupBy("shard")
         .applyInArrow(judge, "doc long, start long, stop long")
     )
@@ -237,7 +236,9 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     own = docs.select(
         F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")
     )
-    spans = repeated_spans(own.where("doc IS NOT NULL"), min_bytes).select(F.col("doc").alias("__doc"), "spans")
+    # The same rows, dealt by document once, serve the search and the removal.
+    named = own.where("doc IS NOT NULL")
+    spans = repeated_spans(named, min_bytes).select(F.col("doc").alias("__doc"), "spans")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts, batch in text_slices(batches):
@@ -257,9 +258,11 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 ["doc", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
+    with_spans = named.join(spans.hint("shuffle_hash"), F.col("doc") == F.col("__doc"), "left")
+    nameless = own.where("doc IS NULL").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
     return (
-        own.join(spans.hint("shuffle_hash"), F.col("doc") == F.col("__doc"), "left")
-        .select("doc", "text", "spans")
+        with_spans.select("doc", "text", "spans")
+        .unionByName(nameless)
         .mapInArrow(apply, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
     )
 
