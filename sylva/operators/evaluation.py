@@ -155,7 +155,7 @@ def confusion_pivot(
     cells = [
         F.count_if(F.col(prediction) == F.lit(c)).alias(f"{int(c)}") for c in classes
     ]
-    return scored.groupBy(*by, label).agg(*cells).orderBy(*by, label)
+    return scored.groupBy(*by, label).agg(*cells).orderBy(label, *by)
 
 
 def checked_newest(preds: DataFrame) -> DataFrame:
@@ -219,14 +219,19 @@ def random_baseline(split_df: DataFrame, label: str = P.LABEL, split: str = "spl
         F.count_if(F.col(split) == "train").alias("n_train"),
         F.count_if(F.col(split) == "test").alias("n_test"),
     )
+    return baseline_from_counts(counts)
+
+
+def baseline_from_counts(counts: DataFrame) -> DataFrame:
+    """The same from rows per class (``n_train``, ``n_test``); products are taken as doubles, so none overflows."""
     totals = counts.agg(
-        F.sum(F.col("n_train") * F.col("n_test")).alias("_pairs"),
+        F.sum(F.col("n_train").cast("double") * F.col("n_test")).alias("_pairs"),
         F.sum("n_train").alias("train_rows"),
         F.sum("n_test").alias("test_rows"),
     )
     return totals.select(
         F.coalesce(
-            F.try_divide(F.col("_pairs").cast("double"), F.col("train_rows") * F.col("test_rows")),
+            F.try_divide(F.col("_pairs"), F.col("train_rows").cast("double") * F.col("test_rows")),
             F.lit(0.0),
         ).alias("baseline"),
         F.col("train_rows").cast("long").alias("train_rows"),
