@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 from sylva import presets as P
 from sylva.functions import keyed_hash, keyed_part
 from sylva.functions.columns import hash_threshold
-from sylva.workspace import shared_root
-
-# Largest sample whose ranked keys are broadcast to the join; a bigger
-# sample is joined back by a shuffle instead.
-SAMPLE_BROADCAST_ROWS = 2_000_000
 
 
 def train_test_split(
@@ -64,34 +59,18 @@ def sample_exact(
 ) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, with a 1-based rank.
 
-    Rows rank by the keyed hash, ties broken by the key.  Hashes are
-    uniform, so a bound on the first 8 hex digits that about ``1.1 n`` rows
-    fall below is found from the row count; only those candidates (never
-    the whole table) reach the top-``n`` selection, and the bound is raised
-    in the rare case that fewer than ``n`` rows pass it.  Only the narrow
-    (hash, key) pairs are ranked; the wide rows are joined back, by
-    broadcast only under a fixed row bound.  The (hash, key) pairs are
-    cached for the passes above and the ranked keys are checkpointed into
-    the shared folder.  ``df`` must have unique keys.
+    Rows rank by the keyed hash, ties broken by the key.  Hashes are uniform,
+    so a bound that about ``1.1 n`` rows fall below is found from the row count
+    and raised in the rare case that fewer than ``n`` do.  The filter uses the
+    key alone, so it runs ahead of whatever ``df`` computes per key, and only
+    the candidates are ranked.  ``df`` must have unique keys.
     """
-    shared_root(df.sparkSession)
-    keys = df.select(F.col(key), keyed_hash(key, seed).alias("_h")).persist()
-    try:
-        total = keys.count()
-        candidates = keys
-        share = min(1.0, (1.1 * n + 6 * math.sqrt(n) + 100) / max(1, total))
-        while share < 1.0:
-            candidates = keys.where(F.substring("_h", 1, 8) < F.lit(hash_threshold(share)))
-            if candidates.count() >= n:
-                break
-            candidates, share = keys, min(1.0, share * 1.5)
-        top = candidates.orderBy("_h", key).limit(n)
-        ranked = top.select(
-            key, F.row_number().over(Window.orderBy("_h", key)).cast("long").alias(rank_col)
-        ).checkpoint()
-    finally:
-        keys.unpersist()
-    if n <= SAMPLE_BROADCAST_ROWS:
-        ranked = F.broadcast(ranked)
+    total = df.count()
+    share = min(1.0, (1.1 * n + 6 * math.sqrt(n) + 100) / max(1, total))
+    digits = F.substring(keyed_hash(key, seed), 1, 8)
+    while share < 1.0 and df.where(digits < F.lit(hash_threshold(share))).count() < n:
+        share = min(1.0, share * 1.5)
+    candidates = df.where(digits < F.lit(hash_threshold(share))) if share < 1.0 else df
+    rank = F.row_number().over(Window.orderBy(keyed_hash(key, seed), key)).cast("long")
     rest = [c for c in df.columns if c != key]
-    return df.join(ranked, key).select(key, rank_col, *rest)
+    return candidates.withColumn(rank_col, rank).where(F.col(rank_col) <= n).select(key, rank_col, *rest)
