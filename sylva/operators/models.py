@@ -41,62 +41,34 @@ def training_layout(df: DataFrame, key: str = "obs_id", partitions: int | None =
     return df.repartition(n, key).sortWithinPartitions(key)
 
 
-def _memory_mb(text: str) -> int:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(int(text) / (1024 * 1024))
-
-
-def executor_heap(spark: SparkSession) -> tuple[int, int]:
-    """(heap in MB, tasks running at once) of one executor of this session."""
-    conf = spark.sparkContext.getConf()
-    local = (spark.sparkContext.master or "").startswith("local")
-    heap = conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g")
-    tasks = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
-    return _memory_mb(heap), max(1, tasks)
-
-
-def learner_settings(spark: SparkSession | None = None) -> dict:
-    """Tree-learner settings sized for speed within the executor heap.
-
-    Node ids are cached between levels, and the statistics of as many
-    nodes as half the heap (a quarter below 4 GB) allows are gathered per
-    pass over the data (each running task holds one block of up to ``maxMemoryInMB``).
-    A single tree does not depend on the block size; a forest's per-node
-    feature draws follow the node grouping, so a seed repeats a forest for
-    a given heap and core count.
-    """
-    budget = 256
-    if spark is not None:
-        heap, tasks = executor_heap(spark)
-        share = 0.5 if heap >= 4096 else 0.25
-        budget = int(heap * share / tasks)
-    return {"maxMemoryInMB": max(16, min(1024, budget)), "cacheNodeIds": True}
+# Node ids are cached between levels.  The statistics gathered per pass over the
+# data are bounded by a fixed size, because a forest's feature draws follow it.
+LEARNER_SETTINGS = {"maxMemoryInMB": 256, "cacheNodeIds": True}
 
 
 def decision_tree(label: str = P.LABEL, seed: int = 42, **params) -> DecisionTreeClassifier:
     """A decision tree; Spark's defaults are gini, depth 5 and 32 bins."""
-    settings = learner_settings(SparkSession.getActiveSession() or SparkSession.builder.getOrCreate())
-    settings.update(params)
-    return DecisionTreeClassifier(labelCol=label, featuresCol="features", seed=seed, **settings)
+    return DecisionTreeClassifier(
+        labelCol=label, featuresCol="features", seed=seed, **(LEARNER_SETTINGS | params)
+    )
 
 
 def random_forest(label: str = P.LABEL, seed: int = 42, **params) -> RandomForestClassifier:
     """A random forest; the tuned one uses entropy, depth 20 and 300 bins."""
-    settings = learner_settings(SparkSession.getActiveSession() or SparkSession.builder.getOrCreate())
-    settings.update(P.FOREST_DEFAULTS)
-    settings.update(params)
-    return RandomForestClassifier(labelCol=label, featuresCol="features", seed=seed, **settings)
+    return RandomForestClassifier(
+        labelCol=label, featuresCol="features", seed=seed, **(LEARNER_SETTINGS | P.FOREST_DEFAULTS | params)
+    )
 
 
-def build_pipeline(features: list[str], classifier, max_categories: int | None = None) -> Pipeline:
+def build_pipeline(
+    features: list[str], classifier, max_categories: int | None = None, handle_invalid: str = "keep"
+) -> Pipeline:
     """Assembler, optional categorical indexer, classifier.
 
     With ``max_categories`` slots holding at most that many distinct values
-    become categorical; a value first seen at scoring time gets the spare
-    index instead of failing the job.
+    become categorical.  ``handle_invalid`` says what happens to a category
+    first seen at scoring time: ``keep`` gives it a spare index, ``skip`` leaves
+    its row out, and ``error`` fails the job.
     """
     if max_categories is None:
         return Pipeline(
@@ -109,7 +81,7 @@ def build_pipeline(features: list[str], classifier, max_categories: int | None =
                 inputCol="rawFeatures",
                 outputCol="features",
                 maxCategories=max_categories,
-                handleInvalid="keep",
+                handleInvalid=handle_invalid,
             ),
             classifier,
         ]
@@ -155,24 +127,27 @@ def tree_nodes(spark: SparkSession, tree, names: list[str], path: str) -> DataFr
 
     The model is saved to ``path`` and its node data read back; depth is
     derived from the parent links level by level.  Internal nodes send a
-    value <= threshold to ``left_id``.
+    value <= ``threshold`` to ``left_id`` or, if they split a categorical slot,
+    a value among ``left_categories``; the other of the two columns is NULL.
     """
     tree.write().save(path)
     data = spark.read.parquet(f"{path}/data")
     name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("split.featureIndex") + 1)
     leaf = F.col("leftChild") < 0
+    categorical = F.col("split.numCategories") >= 0
     nodes = data.select(
         F.col("id").cast("int").alias("node_id"),
         leaf.alias("is_leaf"),
         F.when(~leaf, name_of).alias("feature"),
-        F.when(~leaf, F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
+        F.when(~leaf & ~categorical, F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
+        F.when(~leaf & categorical, F.col("split.leftCategoriesOrThreshold")).alias("left_categories"),
         F.when(~leaf, F.col("leftChild")).cast("int").alias("left_id"),
         F.when(~leaf, F.col("rightChild")).cast("int").alias("right_id"),
         F.col("prediction"),
     )
     depth = _node_depths(spark, nodes, tree.depth)
     return nodes.join(depth, "node_id").select(
-        "node_id", "depth", "is_leaf", "feature", "threshold", "left_id", "right_id", "prediction"
+        "node_id", "depth", "is_leaf", "feature", "threshold", "left_id", "right_id", "prediction", "left_categories"
     )
 
 
@@ -180,7 +155,6 @@ def _node_depths(spark: SparkSession, nodes: DataFrame, max_depth: int) -> DataF
     edges = nodes.where(~F.col("is_leaf")).select(
         "node_id", F.explode(F.array("left_id", "right_id")).alias("child")
     )
-    edges = F.broadcast(edges)
     level = spark.range(1).select(F.lit(0).cast("int").alias("node_id"), F.lit(0).alias("depth"))
     levels = [level]
     for d in range(1, max_depth + 1):

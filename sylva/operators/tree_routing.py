@@ -1,9 +1,9 @@
 """Scoring rows from an exported node table alone, without the model object.
 
 Every row starts at the root and moves one level per step: to the left
-child when its value of the node's feature is <= the threshold, else to
-the right child.  Each step is an equi-join of the rows with the node
-table, which is broadcast when its size is within a checked bound.
+child when its value of the node's feature is <= the threshold, or is among the
+left categories, else to the right child.  Each step is an equi-join of the rows
+with the node table, which Spark broadcasts while it is small.
 """
 
 from __future__ import annotations
@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROUTE_BROADCAST_NODES = 1 << 20
-
 
 def route_through_tree(
     rows: DataFrame, nodes: DataFrame, features: list[str], key: str = "obs_id"
@@ -24,15 +22,13 @@ def route_through_tree(
         F.col("is_leaf"),
         (F.array_position(names, F.col("feature")) - 1).cast("int").alias("_fi"),
         F.col("threshold"),
+        F.col("left_categories") if "left_categories" in nodes.columns else F.lit(None).cast("array<double>").alias("left_categories"),
         F.col("left_id"),
         F.col("right_id"),
         F.col("prediction"),
     )
-    stats = nodes.agg(F.count(F.lit(1)).alias("n"), F.max("depth").alias("d")).first()
-    n_nodes, depth = int(stats["n"]), int(stats["d"] or 0)
+    depth = int(nodes.agg(F.max("depth")).first()[0] or 0)
     step_table = table.drop("prediction")
-    if n_nodes <= ROUTE_BROADCAST_NODES:
-        step_table = F.broadcast(step_table)
     walk = rows.select(
         F.col(key),
         F.array(*[F.col(c).cast("double") for c in features]).alias("_x"),
@@ -43,11 +39,13 @@ def route_through_tree(
             key,
             "_x",
             F.when(F.col("is_leaf"), F.col("node_id"))
-            .when(F.get("_x", F.col("_fi")) <= F.col("threshold"), F.col("left_id"))
+            .when(
+                (F.get("_x", F.col("_fi")) <= F.col("threshold"))
+                | F.array_contains("left_categories", F.get("_x", F.col("_fi"))),
+                F.col("left_id"),
+            )
             .otherwise(F.col("right_id"))
             .alias("node_id"),
         )
     leaves = table.where("is_leaf").select("node_id", "prediction")
-    if n_nodes <= ROUTE_BROADCAST_NODES:
-        leaves = F.broadcast(leaves)
     return walk.join(leaves, "node_id").select(key, F.col("node_id").alias("leaf_id"), "prediction")

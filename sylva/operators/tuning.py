@@ -63,14 +63,11 @@ def holdout_search(
     train_rows: DataFrame,
     label: str = P.LABEL,
     parallelism: int = 4,
-    speculative_refit: bool = False,
 ) -> SearchResult:
     """Fit every grid point on ``fit_rows``, pick by validation accuracy, refit.
 
-    ``make_pipeline(point)`` builds the pipeline of one grid point.  With
-    ``speculative_refit`` every point is also refitted on ``train_rows``
-    while the validation fits run, and the winner's refit is kept: for a
-    small grid with one costly point this trades spare cores for latency.
+    ``make_pipeline(point)`` builds the pipeline of one grid point.
+    Only the winner is fitted again, on ``train_rows``.
     """
     points = expand_grid(grid)
 
@@ -78,24 +75,12 @@ def holdout_search(
         model = make_pipeline(points[i]).fit(fit_rows)
         return accuracy_of(model, validation_rows, label)
 
-    def refit(i: int) -> PipelineModel:
-        return make_pipeline(points[i]).fit(train_rows)
-
     session = fit_rows.sparkSession
-    workers = max(1, parallelism) * (2 if speculative_refit else 1)
-    with ThreadPoolExecutor(max_workers=workers) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         scoring = [pool.submit(inheritable_thread_target(session)(validate), i) for i in range(len(points))]
-        refits = (
-            [pool.submit(inheritable_thread_target(session)(refit), i) for i in range(len(points))]
-            if speculative_refit
-            else None
-        )
         scores = [f.result() for f in scoring]
-        best = max(range(len(points)), key=lambda i: (scores[i], -i))
-        model = refits[best].result() if refits else refit(best)
-        if refits:
-            for f in refits:
-                f.result()
+    best = max(range(len(points)), key=lambda i: (scores[i], -i))
+    model = make_pipeline(points[best]).fit(train_rows)
     return SearchResult(points, scores, best, model)
 
 

@@ -40,30 +40,26 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else new_run_dir(spark, job)
 
 
-# Rows per partition of a training table.  Tree learners shuffle one
-# statistics block per node and partition at every level, so deep trees
-# train faster on fewer, larger partitions; a partition never holds more
-# than the upper bound, so a task's share of a large table stays bounded.
-TRAINING_ROWS_PER_PARTITION = 4000
-TRAINING_MAX_ROWS_PER_PARTITION = 1_000_000
+# Rows per partition of a training table.  Tree learners sample rows and
+# shuffle their statistics per partition, so the number follows the row count
+# alone: a seed then gives the same model on any machine.
+TRAINING_ROWS_PER_PARTITION = 20_000
 
 
-def training_partitions(spark: SparkSession, rows: int) -> int:
+def training_partitions(rows: int, rows_per_partition: int = TRAINING_ROWS_PER_PARTITION) -> int:
     """Partitions of a training table of ``rows`` rows."""
-    cores = spark.sparkContext.defaultParallelism
-    few = min(max(1, cores // 2), math.ceil(rows / TRAINING_ROWS_PER_PARTITION))
-    return max(1, few, math.ceil(rows / TRAINING_MAX_ROWS_PER_PARTITION))
+    return max(1, math.ceil(rows / rows_per_partition))
 
 
 def training_tables(
-    spark: SparkSession, data_dir: str, run_dir: str, compact: bool = False
+    spark: SparkSession, data_dir: str, run_dir: str, compact: bool = False, partitions: int | None = None
 ) -> dict[str, DataFrame]:
     """Write the clean cells with their split once, and read back train and test.
 
     The written table cuts the lineage of cleaning, so the many model fits
     that follow restart from it.  It is hash-partitioned and sorted by
-    cell, and sized from its row count, so that a fixed seed repeats its
-    model.  ``compact`` decodes the one-hot groups into two indexes first.
+    cell, and has ``partitions`` partitions (by default, as many as its row
+    count asks for), so that a fixed seed repeats its model.  ``compact`` decodes the one-hot groups into two indexes first.
     """
     from sylva.operators.models import training_layout
     from sylva.operators.sampling import train_validation_test_split
@@ -74,7 +70,7 @@ def training_tables(
     split = train_validation_test_split(cells)
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = write_table(training_layout(split, partitions=shuffle), f"{run_dir}/cells")
-    parts = training_partitions(spark, table.count())
+    parts = partitions or training_partitions(table.count())
     table = training_layout(table, partitions=parts).persist()
     train = table.where(F.col("split") != "test").drop("split")
     return {

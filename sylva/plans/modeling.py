@@ -8,6 +8,9 @@ every fit restarts from that table rather than from the raw feed.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,13 +22,9 @@ from sylva.operators.tree_routing import route_through_tree
 from sylva.operators import tuning
 from sylva.operators.tuning import accuracy_of, leaderboard
 from sylva.plans.common import output_dir, release, training_tables
-from sylva.workspace import write_table
+from sylva.workspace import path_exists, write_table
 
 SEARCH_PARALLELISM = 4
-# Heap (MB per executor) from which the forest search also refits every
-# grid point while the validation fits run; smaller heaps refit the winner
-# afterwards.
-SPECULATIVE_REFIT_HEAP_MB = 4096
 TREE_GRID_COLUMNS = {
     "impurity": ("impurity", T.StringType()),
     "maxDepth": ("max_depth", T.IntegerType()),
@@ -127,7 +126,7 @@ def tree_rules(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str
     """The default tree's nodes as rows, written as a portable node table."""
     run = DefaultTree(spark, data_dir, seed, "tree_rules", out_dir)
     try:
-        nodes = M.tree_nodes(spark, run.tree, P.WIDE_FEATURES, f"{run.run_dir}/tree_model")
+        nodes = M.tree_nodes(spark, run.tree, P.WIDE_FEATURES, f"{run.run_dir}/tree_model").drop("left_categories")
         return write_table(nodes, f"{run.run_dir}/tree_rules", partitions=1)
     finally:
         run.release()
@@ -137,7 +136,7 @@ def score_with_tree_rules(spark: SparkSession, data_dir: str, seed: int = 42, ou
     """Score the test cells from the exported node table alone."""
     run = DefaultTree(spark, data_dir, seed, "score_with_tree_rules", out_dir)
     try:
-        nodes = M.tree_nodes(spark, run.tree, P.WIDE_FEATURES, f"{run.run_dir}/tree_model")
+        nodes = M.tree_nodes(spark, run.tree, P.WIDE_FEATURES, f"{run.run_dir}/tree_model").drop("left_categories")
         table = write_table(nodes, f"{run.run_dir}/tree_rules", partitions=1)
         routed = route_through_tree(run.tables["test"], table, P.WIDE_FEATURES)
         return write_table(routed, f"{run.run_dir}/routed_scores")
@@ -161,7 +160,8 @@ def simple_tree_report(spark: SparkSession, data_dir: str, seed: int = 42, out_d
 def simple_tree_metrics(spark: SparkSession, run: DefaultTree) -> DataFrame:
     """Write the default tree's rules, importances, training scores and pivot; return its metrics."""
     d = run.run_dir
-    write_table(M.tree_nodes(spark, run.tree, P.WIDE_FEATURES, f"{d}/tree_model"), f"{d}/tree_rules", 1)
+    nodes = M.tree_nodes(spark, run.tree, P.WIDE_FEATURES, f"{d}/tree_model").drop("left_categories")
+    write_table(nodes, f"{d}/tree_rules", 1)
     write_table(M.feature_importance(spark, run.tree, P.WIDE_FEATURES), f"{d}/feature_importance", 1)
     scored = write_table(
         M.predict_proba(run.model, run.tables["train"], ["obs_id", P.LABEL]), f"{d}/train_predictions"
@@ -310,6 +310,37 @@ def tune_tree_categorical(spark: SparkSession, data_dir: str, seed: int = 42, ou
 # ---------------------------------------------------------------- forest search
 
 
+def forest_params(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """Parameters of a fitted forest, with the number of trees it built."""
+    forest = M.classifier_of(model)
+    rows = [*M.model_params(forest), ("trees_built", str(len(forest.trees)))]
+    return _rows(spark, rows, "param string, value string")
+
+
+def forest_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """The compact features ranked by importance in a fitted forest."""
+    ranked = M.feature_importance(spark, M.classifier_of(model), P.COMPACT_FEATURES)
+    return ranked.select("feature", "importance", "rank")
+
+
+def tuned_forest(spark: SparkSession, data_dir: str, seed: int, model_dir: str) -> PipelineModel:
+    """The tuned forest kept in ``model_dir``, found and saved there by the first call.
+
+    An attempt that was cut short is left alone: the forest counts as saved once
+    ``model_dir/saved`` names its folder.
+    """
+    if path_exists(spark, f"{model_dir}/saved/_SUCCESS"):
+        return PipelineModel.load(spark.read.text(f"{model_dir}/saved").first()[0])
+    search = ForestSearch(spark, data_dir, seed, "forest_search", None)
+    try:
+        path = f"{model_dir}/forest-{uuid.uuid4().hex[:12]}"
+        search.model.save(path)
+        _rows(spark, [(path,)], "path string").coalesce(1).write.text(f"{model_dir}/saved")
+        return search.model
+    finally:
+        search.release()
+
+
 class ForestSearch:
     """Hold-out search of the 4-point forest grid on compact cells."""
 
@@ -327,7 +358,6 @@ class ForestSearch:
                 self.tables["validation"],
                 self.tables["train"],
                 parallelism=SEARCH_PARALLELISM,
-                speculative_refit=M.executor_heap(spark)[0] >= SPECULATIVE_REFIT_HEAP_MB,
             )
         except Exception:
             release(self._tables)
@@ -336,14 +366,19 @@ class ForestSearch:
         self.forest = M.classifier_of(self.model)
 
     def params(self) -> DataFrame:
-        rows = [(k, v) for k, v in M.model_params(self.forest)]
-        rows.append(("trees_built", str(len(self.forest.trees))))
-        return _rows(self.spark, rows, "param string, value string")
+        return forest_params(self.spark, self.model)
 
     def importance(self) -> DataFrame:
-        return M.feature_importance(self.spark, self.forest, P.COMPACT_FEATURES).select(
-            "feature", "importance", "rank"
-        )
+        return forest_importance(self.spark, self.model)
+
+    def write_report(self) -> None:
+        """The leaderboard, the best forest's parameters and importances, and test scores made without labels."""
+        d = self.run_dir
+        write_table(leaderboard(self.spark, self.result, FOREST_GRID_COLUMNS), f"{d}/leaderboard", 1)
+        write_table(self.params(), f"{d}/model_params", 1)
+        write_table(self.importance(), f"{d}/feature_importance", 1)
+        unlabelled = self.tables["test"].drop(P.LABEL)
+        write_table(M.predict_proba(self.model, unlabelled, ["obs_id"]), f"{d}/test_predictions")
 
     def release(self) -> None:
         release(self._tables)
@@ -358,12 +393,7 @@ def tune_forest_categorical(spark: SparkSession, data_dir: str, seed: int = 42,
     """
     s = ForestSearch(spark, data_dir, seed, "tune_forest_categorical", out_dir)
     try:
-        d = s.run_dir
-        write_table(leaderboard(spark, s.result, FOREST_GRID_COLUMNS), f"{d}/leaderboard", 1)
-        write_table(s.params(), f"{d}/model_params", 1)
-        write_table(s.importance(), f"{d}/feature_importance", 1)
-        unlabelled = s.tables["test"].drop(P.LABEL)
-        write_table(M.predict_proba(s.model, unlabelled, ["obs_id"]), f"{d}/test_predictions")
+        s.write_report()
         p = s.result.best_point
         row = (
             s.result.best_index,
@@ -382,22 +412,21 @@ def tune_forest_categorical(spark: SparkSession, data_dir: str, seed: int = 42,
     return write_table(out, f"{s.run_dir}/winner", 1)
 
 
-def model_params(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
-    """Parameters of the best tuned forest, with the number of trees it built."""
-    s = ForestSearch(spark, data_dir, seed, "model_params", out_dir)
-    try:
-        return write_table(s.params(), f"{s.run_dir}/model_params", 1)
-    finally:
-        s.release()
+def model_params(spark: SparkSession, data_dir: str, seed: int = 42, model_dir: str | None = None) -> DataFrame:
+    """Parameters of the best tuned forest, with the number of trees it built.
 
+    The forest in ``model_dir`` is used if there is one, and kept there if not.
+    """
+    model_dir = output_dir(spark, "model_params", model_dir)
+    return forest_params(spark, tuned_forest(spark, data_dir, seed, model_dir))
 
-def forest_feature_importance(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
-    """The 12 compact features ranked by importance in the best tuned forest."""
-    s = ForestSearch(spark, data_dir, seed, "forest_feature_importance", out_dir)
-    try:
-        return write_table(s.importance(), f"{s.run_dir}/feature_importance", 1)
-    finally:
-        s.release()
+
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, seed: int = 42, model_dir: str | None = None
+) -> DataFrame:
+    """The 12 compact features ranked by importance in the best tuned forest; for ``model_dir`` see ``model_params``."""
+    model_dir = output_dir(spark, "forest_feature_importance", model_dir)
+    return forest_importance(spark, tuned_forest(spark, data_dir, seed, model_dir))
 
 
 def tree_test_confusion(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
