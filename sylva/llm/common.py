@@ -58,5 +58,6 @@ def map_texts(
                 found = of_texts(part.column(len(carried)).to_pylist())
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(carried)], *found], names)
 
-    source = docs.select(*[f"`{c}`" for c in carried], F.col(text_col).cast("string").alias("__text"))
+    source = docs.select(*[f"`{c}`" for c in carried], F.col(text_col).cast("string"))
+    source = source.toDF(*[f"c{i}" for i in range(len(carried) + 1)])  # no two alike
     return source.mapInArrow(rows, ", ".join(f"`{c}` {kinds[c]}" for c in names))
