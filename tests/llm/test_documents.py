@@ -28,7 +28,7 @@ TEXTS = [
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    rows = [(i, t, "en" if t and "the" in t else "de" if t else None, "own", None) for i, t in enumerate(TEXTS)]
+    rows = [(i, t, {7: "en", 8: "en", 9: "de"}.get(i), "own", None) for i, t in enumerate(TEXTS)]
     return spark.createDataFrame([*rows, (None, SHARED, None, None, None)], SCHEMA)
 
 
