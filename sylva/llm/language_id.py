@@ -38,7 +38,7 @@ TRAINING_CHARS = 50_000
 MAX_WORD_LOSS = 5.0
 SWITCH_PENALTY = 15.0
 #: Words whose scores are kept between texts.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 UNDETERMINED = "und"
 
 
