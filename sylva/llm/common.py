@@ -12,7 +12,7 @@ from sylva.workspace import new_run_dir, write_table
 #: The six ASCII blanks that separate words.
 BLANKS = " \t\n\x0b\f\r"
 #: Texts that Python code holds results for at a time.
-SLICE_ROWS = 1000
+SLICE_ROWS = 200
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -21,14 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
-from sylva.llm.common import read, stage
+from sylva.llm.common import SLICE_ROWS, read, stage
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Also about how many sequences one task fills.
 OPEN_SEQUENCES = 4096
 #: Encoded words that are kept between texts.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 
 #: Runs of letters, and runs of other visible characters; BPE never joins across them.
 PIECES = re.compile(r"[^\W\d_]+|(?:[^\w\s]|[\d_])+")
@@ -84,8 +84,8 @@ def token_pieces(
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, end = load(tokenizer), np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
                 found = [x + end for x in ids.documents([x or "" for x in part.column(1).to_pylist()])]
                 cuts = [(i, k) for i, x in enumerate(found) for k in range(0, len(x), 4 * sequence_tokens)]
                 own = [found[i][k : k + 4 * sequence_tokens] for i, k in cuts]
