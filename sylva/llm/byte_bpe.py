@@ -1,14 +1,17 @@
 """Byte-level BPE for whole texts: encoding by tree concatenation, and decoding.
 
-A long text is halved until its parts are short.  The parts are encoded in
-parallel and joined in pairs: around each join a growing window is encoded
-again, until its outer tokens agree with those already found on both sides.
+Texts are cut where no token can reach across, mostly at blanks, and each piece
+is encoded once however often it occurs.  A long piece without such a place is
+halved until its parts are short.  The parts are encoded in parallel and joined
+in pairs: around each join a growing window is encoded again, until its outer
+tokens agree with those already found on both sides.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -25,6 +28,15 @@ LEAF_CHARS = 16_384
 WINDOW = 16
 AGREEING = 4
 
+#: Pieces that byte-level tokenizers encode apart: visible characters with the blank before them, cut
+#: where punctuation follows letters and digits, and other blanks.
+PIECES = re.compile(r" ?(?:[^\W_]++(?=[!-~])|\S+)|\s+(?!\S)|\s+")
+#: Separators that tokenizers count as visible.
+IRREGULAR = re.compile(r"[\x1c-\x1f]")
+#: Encoded pieces that are kept between texts, and the longest of them.
+CACHED_PIECES = 400_000
+CACHED_CHARS = 100
+
 
 class ByteBpe(NamedTuple):
     tokenizer: Tokenizer
@@ -85,7 +97,7 @@ def encode_texts(texts: list[str], bpe: ByteBpe, leaf_chars: int = LEAF_CHARS) -
     """Token ids of each text, the same as the tokenizer gives for it in one piece."""
     parts = [split_text(t, bpe.special, leaf_chars) for t in texts]
     leaves = [leaf for text in parts for part in text for leaf in part]
-    encoded = iter(bpe.tokenizer.encode_batch(leaves, add_special_tokens=False))
+    encoded = iter(bpe.tokenizer.encode_batch_fast(leaves, add_special_tokens=False))
     encode = lambda text: bpe.tokenizer.encode(text, add_special_tokens=False).ids
     out = []
     for text in parts:
@@ -100,6 +112,42 @@ def encode_texts(texts: list[str], bpe: ByteBpe, leaf_chars: int = LEAF_CHARS) -
     return out
 
 
+class PieceIds(dict[str, bytes]):
+    """Ids of each piece of text as unsigned 32-bit numbers."""
+
+    def __init__(self, bpe: ByteBpe) -> None:
+        self.bpe = bpe
+
+    def pieces(self, text: str) -> list[str]:
+        special = self.bpe.special
+        if special and special.search(text):  # found ones lie at odd places
+            parts = special.split(text)
+            return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else self.pieces(part))]
+        return [text] if IRREGULAR.search(text) else PIECES.findall(text)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each whole text."""
+        if len(self) > CACHED_PIECES:
+            self.clear()
+        pieces = [self.pieces(t) for t in texts]
+        new = list(set().union(*pieces) - self.keys())
+        long = [p for p in new if len(p) > CACHED_CHARS]
+        short = [p for p in new if len(p) <= CACHED_CHARS]
+        encoded = self.bpe.tokenizer.encode_batch_fast(short, add_special_tokens=False)
+        self.update(zip(short, [array("I", x.ids).tobytes() for x in encoded], strict=True))
+        self.update(zip(long, [array("I", x).tobytes() for x in encode_texts(long, self.bpe)], strict=True))
+        ids = [b"".join(map(self.__getitem__, x)) for x in pieces]
+        for piece in long:
+            del self[piece]
+        return ids
+
+
+@lru_cache(maxsize=1)
+def piece_ids(path: str) -> PieceIds:
+    """The pieces that this process has encoded, shared by its tasks."""
+    return PieceIds(load(path))
+
+
 def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc, ids``: each whole text's token ids as little-endian unsigned 32-bit numbers.
 
@@ -109,11 +157,10 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", te
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = load(tokenizer)
+        known = piece_ids(tokenizer)
         for batch in batches:
             for part in slices(batch):
-                texts = [x or "" for x in part.column(1).to_pylist()]
-                ids = [np.array(x, "<u4").tobytes() for x in encode_texts(texts, bpe)]
+                ids = known.encode([x or "" for x in part.column(1).to_pylist()])
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc", "ids"])
 
     source = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string"))

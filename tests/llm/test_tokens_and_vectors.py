@@ -26,6 +26,15 @@ def test_joined_encodings_equal_whole_ones():
         assert byte_bpe.encode_texts(texts(), bpe, leaf_chars) == whole
 
 
+def test_cached_pieces_encode_like_whole_texts():
+    bpe = byte_bpe.load(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    draw = random.Random(3)
+    odd = [chr(c) for c in range(0x3100) if c < 0x250 or chr(c).isspace()]
+    more = ["".join(draw.choices(odd + [" "] * 200, k=60)) for _ in range(3000)]
+    whole = [bpe.tokenizer.encode(t, add_special_tokens=False).ids for t in texts() + more]
+    assert [np.frombuffer(x, "<u4").tolist() for x in byte_bpe.PieceIds(bpe).encode(texts() + more)] == whole
+
+
 def test_decoded_text_is_the_text(spark):
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([None, *texts()])], "doc_id long, text string")
