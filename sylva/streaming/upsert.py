@@ -6,29 +6,42 @@ with the target rows of the buckets it touches (newest ``loaded_at`` wins,
 so an older load never overwrites a newer one), and only those buckets are
 replaced.  The merged buckets and the new class counts are first staged
 under the batch id; a replayed batch reuses a complete stage, so a restart
-after any failure publishes exactly the same result.
+after any failure publishes exactly the same result.  A stage is deleted
+once the next batch has begun.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sylva import presets as P
 from sylva.operators.observations import newest_per_key
-from sylva.workspace import path_exists
+from sylva.workspace import delete_path, path_exists, write_table
 
 DEFAULT_BUCKETS = 64
-# With automatic sizing, the first batch sets the bucket count to hold about
-# this many rows per bucket (a power of two, at least 8).
-ROWS_PER_BUCKET = 500_000
+# Rows of the target table that one task writes; larger buckets get several tasks.
+ROWS_PER_TASK = 500_000
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("obs_id"), F.lit(buckets)).cast("int")
+def bucket_column(buckets: int) -> str:
+    """Name of the partition column; it tells tables with other bucket counts apart."""
+    return f"bucket_of_{buckets}"
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("obs_id"), F.lit(buckets)).cast("int").alias(bucket_column(buckets))
+
+
+def dealt_by_bucket(cells: DataFrame, buckets: int, rows: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``cells`` (``rows`` of them) with each bucket in as few tasks as ``rows_per_task`` allows."""
+    each = max(1, math.ceil(rows / buckets / rows_per_task))
+    return cells.repartition(
+        buckets * each, bucket_column(buckets), F.pmod(F.xxhash64("obs_id", F.lit(buckets)), F.lit(each))
+    )
 
 
 def _latest_counts(spark: SparkSession, counts_path: str, before: int) -> DataFrame | None:
@@ -44,42 +57,37 @@ def _latest_counts(spark: SparkSession, counts_path: str, before: int) -> DataFr
 class CellUpsert:
     """foreachBatch handler that merges micro-batches into the current-cell table."""
 
-    def __init__(self, target: str, stage: str, counts: str | None, buckets: int | None = DEFAULT_BUCKETS):
+    def __init__(
+        self,
+        target: str,
+        stage: str,
+        counts: str | None,
+        buckets: int = DEFAULT_BUCKETS,
+        rows_per_task: int = ROWS_PER_TASK,
+    ):
         self.target = target
         self.stage = stage
         self.counts = counts
         self.buckets = buckets
-
-    def _resolve_buckets(self, spark: SparkSession, batch: DataFrame) -> int:
-        """The table's bucket count: given, recorded by an earlier batch, or sized now.
-
-        An automatic count is chosen from the first batch and recorded
-        next to the stages, so every later batch and restart uses it.
-        """
-        if self.buckets:
-            return self.buckets
-        record = f"{self.stage}/_buckets"
-        if path_exists(spark, record):
-            self.buckets = int(spark.read.parquet(record).first()[0])
-            return self.buckets
-        if path_exists(spark, self.target):
-            raise ValueError("the target exists without a recorded bucket count; pass buckets")
-        wanted = max(1, math.ceil(batch.count() / ROWS_PER_BUCKET))
-        self.buckets = max(8, 1 << (wanted - 1).bit_length())
-        spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(record)
-        return self.buckets
+        self.rows_per_task = rows_per_task
+        self.own_stages: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stage = f"{self.stage}/batch={batch_id}"
-        self._resolve_buckets(spark, batch)
+        # This batch begins only after the ones before it were committed.
+        while self.own_stages:
+            delete_path(spark, self.own_stages.pop())
+        if not path_exists(spark, stage):
+            self.own_stages.append(stage)
         if not path_exists(spark, f"{stage}/_COMMITTED"):
             self._stage_batch(spark, batch, batch_id, stage)
-        merged = spark.read.parquet(f"{stage}/merged").repartition(self.buckets, "bucket")
+        merged = spark.read.parquet(f"{stage}/merged")
         (
-            merged.write.mode("overwrite")
+            dealt_by_bucket(merged, self.buckets, merged.count(), self.rows_per_task)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
+            .partitionBy(bucket_column(self.buckets))
             .parquet(self.target)
         )
         if self.counts:
@@ -92,12 +100,16 @@ class CellUpsert:
             )
 
     def _stage_batch(self, spark: SparkSession, batch: DataFrame, batch_id: int, stage: str) -> None:
-        winners = newest_per_key(batch, ["obs_id"], "loaded_at").withColumn("bucket", _bucket(self.buckets))
+        winners = newest_per_key(batch, ["obs_id"], "loaded_at").select("*", _bucket(self.buckets))
         winners = winners.persist()
         try:
             if path_exists(spark, self.target):
-                touched = [r[0] for r in winners.select("bucket").distinct().collect()]
-                existing = spark.read.parquet(self.target).where(F.col("bucket").isin(touched))
+                bucket = bucket_column(self.buckets)
+                existing = spark.read.parquet(self.target)
+                if bucket not in existing.columns:
+                    raise ValueError(f"{self.target} has another bucket count than {self.buckets}; see copy_cells")
+                touched = [r[0] for r in winners.select(bucket).distinct().collect()]
+                existing = existing.where(F.col(bucket).isin(touched))
                 existing = existing.select(*winners.columns)
                 merged = newest_per_key(existing.unionByName(winners), ["obs_id"], "loaded_at")
             else:
@@ -136,16 +148,19 @@ def start_observation_upsert(
     target: str,
     checkpoint: str,
     counts: str | None = None,
-    buckets: int | None = DEFAULT_BUCKETS,
+    buckets: int = DEFAULT_BUCKETS,
     available_now: bool = True,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> StreamingQuery:
     """Start the upsert of a streaming observation feed into ``target``.
 
     ``counts``, when given, also keeps cells per survey day and label
     current, with a correction moving a cell from its old count to its new.
-    ``buckets=None`` sizes the bucket count from the first batch.
+    A batch rewrites the buckets that it touches, each in as many tasks as
+    ``rows_per_task`` asks for.  Later starts must give the same ``buckets``;
+    for another count, go on with a copy of the table made by ``copy_cells``.
     """
-    handler = CellUpsert(target, f"{checkpoint}/stage", counts, buckets)
+    handler = CellUpsert(target, f"{checkpoint}/stage", counts, buckets, rows_per_task)
     writer = source.writeStream.foreachBatch(handler).option("checkpointLocation", f"{checkpoint}/progress")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -156,6 +171,15 @@ def read_current_cells(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*P.FEED_COLUMNS)
 
 
+def copy_cells(spark: SparkSession, source: str, target: str, buckets: int) -> DataFrame:
+    """Copy a current-cell table to the new path ``target`` with another bucket count.
+
+    An upsert stopped before the copy goes on with ``target``, ``buckets`` and its old checkpoint.
+    """
+    cells = read_current_cells(spark, source).select("*", _bucket(buckets))
+    return write_table(dealt_by_bucket(cells, buckets, cells.count()), target, by=[bucket_column(buckets)])
+
+
 def read_class_counts(spark: SparkSession, counts: str) -> DataFrame:
     """The newest committed cells per (survey_day, Cover_Type)."""
     latest = _latest_counts(spark, counts, before=1 << 62)

@@ -37,21 +37,32 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/sylva/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, partitions: int | None = None, by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at the new path ``path`` and return it read back.
 
     Reading the written files cuts the lineage, so later stages restart
     from the table rather than from the raw feed after a failure.  An
-    existing path is never replaced: the write fails instead.
+    existing path is never replaced: the write fails instead.  ``by`` names the
+    columns that divide the table into folders.
     """
     out = df if partitions is None else df.coalesce(partitions)
-    out.write.mode("errorifexists").parquet(path)
+    out.write.mode("errorifexists").partitionBy(*(by or [])).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and ``path`` in its terms."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system Hadoop can reach."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete the folder ``path``.  Callers pass only folders that they made themselves."""
+    fs, hpath = _file_system(spark, path)
+    fs.delete(hpath, True)
