@@ -101,6 +101,28 @@ def loaded_wide(feed: DataFrame) -> DataFrame:
     return feed.select(*cols)
 
 
+def observation_history(feed: DataFrame) -> DataFrame:
+    """Every loaded version of each cell, with its period of validity and the columns that it changed.
+
+    Output has ``obs_id``, ``version``, ``valid_from``, ``valid_to`` (NULL for
+    the newest), ``changed`` and the version's 55 stored values.  Lines equal in
+    (obs_id, loaded_at) are copies.  One shuffle by cell serves all windows.
+    """
+    values = [*P.MEASUREMENTS, *P.RAW_REGION_COLS, *P.RAW_SOIL_COLS, P.LABEL]
+    versions = Window.partitionBy("obs_id").orderBy("loaded_at")
+    before = F.lag(F.struct("loaded_at", *values)).over(versions)
+    lines = feed.select("obs_id", "loaded_at", *values).withColumn("before", before)
+    changed = non_null_strings(*[F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in values])
+    return lines.where(~F.col("loaded_at").eqNullSafe(F.col("before.loaded_at"))).select(
+        "obs_id",
+        F.row_number().over(versions).alias("version"),
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(versions).alias("valid_to"),
+        F.when(F.col("before").isNull(), F.array().cast("array<string>")).otherwise(changed).alias("changed"),
+        *values,
+    )
+
+
 def clean_observations(feed: DataFrame) -> DataFrame:
     """Training table: each cell's current row if it passes every check.
 

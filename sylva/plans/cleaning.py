@@ -18,6 +18,13 @@ from sylva.plans.common import feed, output_dir
 from sylva.workspace import write_table
 
 
+def observation_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Versions of every cell; the written history also holds each version's values."""
+    path = output_dir(spark, "observation_history", out_dir)
+    history = write_table(obs.observation_history(feed(spark, data_dir)), f"{path}/history")
+    return history.select("obs_id", "version", "valid_from", "valid_to", "changed")
+
+
 def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed without lines loaded twice."""
     return obs.dedupe_observations(feed(spark, data_dir))
@@ -151,3 +158,17 @@ SELECT CAST(surveyed_at AS DATE) AS survey_day, CAST(count(*) AS BIGINT) AS line
        max(delay) AS max_delay_days
 FROM x GROUP BY 1
 """
+
+_VALUES = [*P.MEASUREMENTS, *P.RAW_REGION_COLS, *P.RAW_SOIL_COLS, P.LABEL]
+CELL_VERSIONS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM cover_observations),
+v AS (
+  SELECT *, row_number() OVER w AS version, lead(loaded_at) OVER w AS valid_to,
+         {", ".join(f"lag({c}) OVER w AS old_{c}" for c in _VALUES)}
+  FROM d WINDOW w AS (PARTITION BY obs_id ORDER BY loaded_at)
+)
+SELECT obs_id, CAST(version AS INTEGER) AS version, loaded_at AS valid_from, valid_to,
+       list_filter([{", ".join(f"CASE WHEN version > 1 AND {c} IS DISTINCT FROM old_{c} THEN '{c}' END" for c in _VALUES)}],
+                   lambda x: x IS NOT NULL) AS changed
+FROM v
+"""

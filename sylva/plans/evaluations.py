@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sylva.operators import evaluation as ev
+from sylva.operators import comparison, evaluation as ev
 from sylva import presets as P
 from sylva.plans.common import CURRENT_CTE_SQL, current, output_dir
 from sylva.sources import read_table
@@ -23,6 +23,26 @@ def scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.newest_labelled(predictions(spark, data_dir))
 
 
+def valid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest score per cell and model, if it passes every output check."""
+    return ev.checked_newest(predictions(spark, data_dir)).where("size(reasons) = 0")
+
+
+def compare_model_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each two models' right and wrong predictions on common cells, to tell a real difference from chance."""
+    return comparison.compare_model_pairs(scored(spark, data_dir))
+
+
+def class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each model's probabilities separate every cover type from the rest."""
+    return comparison.class_auc(valid_scores(spark, data_dir))
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stated confidence against the share of right predictions, per model and confidence band."""
+    return comparison.probability_calibration(valid_scores(spark, data_dir))
+
+
 def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest score per cell and model."""
     return ev.latest_predictions(predictions(spark, data_dir))
@@ -202,3 +222,44 @@ SELECT model_name, survey_tile, CAST(count(*) AS BIGINT) AS rows,
        count(*) FILTER (WHERE {P.LABEL} = prediction) / count(*) AS accuracy
 FROM j GROUP BY 1, 2
 """
+
+PAIRED_OUTCOMES_SQL = f"""
+WITH {_SCORED_CTE_SQL},
+r AS (SELECT obs_id, model_name, prediction = {P.LABEL} AS ok FROM scored),
+c AS (
+  SELECT a.model_name AS model_a, b.model_name AS model_b, count(*) AS cells,
+         count(*) FILTER (WHERE a.ok AND b.ok) AS both_right,
+         count(*) FILTER (WHERE a.ok AND NOT b.ok) AS only_a_right,
+         count(*) FILTER (WHERE b.ok AND NOT a.ok) AS only_b_right,
+         count(*) FILTER (WHERE NOT a.ok AND NOT b.ok) AS both_wrong
+  FROM r a JOIN r b ON a.obs_id = b.obs_id AND a.model_name < b.model_name
+  GROUP BY ALL
+)
+SELECT *, CASE WHEN only_a_right + only_b_right > 0
+  THEN CAST((only_a_right - only_b_right) ** 2 AS DOUBLE) / (only_a_right + only_b_right) END AS mcnemar
+FROM c
+"""
+
+_VALID_CTE_SQL = f"""newest AS ({NEWEST_SCORES_SQL}),
+valid AS (SELECT * FROM newest WHERE len({PREDICTION_REASONS_SQL}) = 0)"""
+
+RANK_SUM_AUC_SQL = f"""
+WITH {_VALID_CTE_SQL},
+s AS (SELECT model_name, l.label, probability[l.label + 1] AS score, {P.LABEL} = l.label AS own
+      FROM valid CROSS JOIN (SELECT CAST(unnest(range(1, 8)) AS INTEGER) AS label) l),
+r AS (SELECT *, rank() OVER (PARTITION BY model_name, label ORDER BY score)
+        + (count(*) OVER (PARTITION BY model_name, label, score) - 1) / 2 AS rank FROM s),
+t AS (SELECT model_name, label, count(*) FILTER (WHERE own) AS positives, count(*) FILTER (WHERE NOT own) AS negatives,
+             sum(rank) FILTER (WHERE own) AS ranks FROM r GROUP BY ALL)
+SELECT model_name, label, positives, negatives, CASE WHEN positives > 0 AND negatives > 0
+  THEN (ranks - positives * (positives + 1) / 2) / positives / negatives END AS auc
+FROM t
+"""
+
+CONFIDENCE_BANDS_SQL = f"""
+WITH {_VALID_CTE_SQL},
+c AS (SELECT model_name, probability[CAST(prediction AS INTEGER) + 1] AS confidence, prediction = {P.LABEL} AS ok FROM valid)
+SELECT model_name, CAST(len(list_filter(range(1, 10), lambda k: confidence >= k / 10)) AS INTEGER) AS band, count(*) AS rows,
+       CAST(sum(CAST(confidence AS DECIMAL(18, 12))) AS DOUBLE) / count(*) AS mean_confidence, avg(CAST(ok AS INTEGER)) AS accuracy
+FROM c GROUP BY ALL
+"""
