@@ -28,7 +28,7 @@ END_ID = 0
 #: Also about how many sequences one task fills.
 OPEN_SEQUENCES = 4096
 #: Encoded words that are kept between texts.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000
 
 #: Runs of letters, and runs of other visible characters; BPE never joins across them.
 PIECES = re.compile(r"[^\W\d_]+|(?:[^\w\s]|[\d_])+")
