@@ -18,7 +18,7 @@ from sylva.llm.packing import pack_documents
 from sylva.llm.pii import mask_personal_data
 from sylva.llm.simhash import near_duplicates
 
-#: Least share of a text's letters that its main language must hold.
+#: Least share of a text's letters that its main language must hold and that must fit it.
 MIN_LANGUAGE_SHARE = 0.3
 
 
@@ -31,7 +31,7 @@ def with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a known language: neither without letters nor a medley in which none leads."""
+    """Documents in a known language: neither without letters, nor mostly foreign, nor a medley in which none leads."""
     # Plain names keep columns apart that are called like those that the operator adds.
     own = {name: f"c{i}" for i, name in enumerate(docs.columns)}
     found = identify_languages(

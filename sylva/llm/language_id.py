@@ -3,7 +3,8 @@
 Every word gets a score per language from its letter trigrams.  The script of
 the word, found by Unicode range, first narrows the candidates.  Viterbi search
 with a penalty for each switch then labels the text in spans; a text's language
-is the one that holds most of its letters.
+is the one that holds most of its letters.  Stretches whose trigrams are no
+likelier in any language than random letters count for none of them.
 """
 
 from __future__ import annotations
@@ -62,6 +63,17 @@ class Model(NamedTuple):
     scripts: dict[str, int]
     #: Which languages (columns) use a script (row).
     users: np.ndarray
+    #: Log probability, per language, of three typical letters drawn independently.
+    chance: np.ndarray
+
+
+def letter_chance(grams: Counter[str]) -> float:
+    """Mean log probability of three letters drawn independently, from the middle letters of ``grams``."""
+    letters: Counter[str] = Counter()
+    for gram, n in grams.items():
+        letters[gram[1]] += n
+    shares = np.array(list(letters.values())) / letters.total()
+    return 3 * float((shares * np.log(shares)).sum())
 
 
 def learn(texts: list[tuple[str, str]]) -> Model:
@@ -84,11 +96,17 @@ def learn(texts: list[tuple[str, str]]) -> Model:
         np.log(seen / seen.sum(0)),
         {s: i for i, s in enumerate(scripts, 1)},
         np.array([[False] * len(languages), *users]),
+        np.array([letter_chance(counts[x]) for x in languages]),
     )
 
 
 class WordScores(dict[str, int]):
-    """Row of each word in ``scores`` and ``letters``, once ``settle`` has scored the new ones."""
+    """Row of each word in the arrays below, once ``settle`` has scored the new ones.
+
+    ``letters`` counts all letters, ``learned`` only those of words in a script
+    that some language uses.  ``fit`` is how much likelier than random letters
+    the word is in the language that suits it best.
+    """
 
     def __init__(self, model: Model) -> None:
         self.model = model
@@ -99,6 +117,8 @@ class WordScores(dict[str, int]):
         self.new: list[str] = []
         self.scores = np.empty((0, len(self.model.languages)))
         self.letters = np.empty(0)
+        self.learned = np.empty(0)
+        self.fit = np.empty(0)
 
     def __missing__(self, word: str) -> int:
         self[word] = row = len(self)
@@ -122,9 +142,14 @@ class WordScores(dict[str, int]):
         users = self.model.users[[scripts.get(script(w), 0) for w in self.new]]
         best = np.where(users, total, -np.inf).max(1, keepdims=True)
         lost = np.where(users, np.maximum(total - best, -MAX_WORD_LOSS), -MAX_WORD_LOSS)
-        lost[~(lettered & users.any(1))] = 0
+        learned = lettered & users.any(1)
+        lost[~learned] = 0
+        lengths = np.array([len(w) for w in self.new])
+        over = np.where(users, total - np.outer(list(map(len, each)), self.model.chance), -np.inf).max(1)
         self.scores = np.concatenate([self.scores, lost])
-        self.letters = np.concatenate([self.letters, np.array([len(w) for w in self.new]) * lettered])
+        self.letters = np.concatenate([self.letters, lengths * lettered])
+        self.learned = np.concatenate([self.learned, lengths * learned])
+        self.fit = np.concatenate([self.fit, np.where(learned, np.clip(over, -MAX_WORD_LOSS, MAX_WORD_LOSS), 0)])
         self.new = []
 
 
@@ -149,11 +174,14 @@ def label_words(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarr
 
 
 def describe(text: str | None, rows: np.ndarray, words: WordScores) -> tuple[str, float, list[dict]]:
-    """Language, its share of the letters, and the spans in each language, from the rows of the text's words."""
+    """Language, the share of the letters that fit it, and the spans in each language, from the rows of the text's words."""
     if not words.model.languages or not (letters := words.letters[rows]).sum():
         return UNDETERMINED, 0.0, []
     labels = label_words(words.scores[rows])
-    share = np.bincount(labels, letters, len(words.model.languages))
+    learned, fit = words.learned[rows], words.fit[rows]
+    main = int(np.bincount(labels, learned, len(words.model.languages)).argmax())
+    fits = label_words(np.column_stack([fit, np.zeros(len(fit))])) == 0
+    score = float(learned[fits & (labels == main)].sum() / letters.sum())
     names = words.model.languages
     if labels.min() == labels.max():
         start = WORD.search(text).start()
@@ -163,7 +191,7 @@ def describe(text: str | None, rows: np.ndarray, words: WordScores) -> tuple[str
         for lang, group in groupby(zip(labels.tolist(), WORD.finditer(text), strict=True), key=lambda x: x[0]):
             own = [m for _, m in group]
             spans.append({"start": own[0].start(), "end": own[-1].end(), "lang": names[lang]})
-    return names[int(share.argmax())], float(share.max() / share.sum()), spans
+    return names[main], score, spans
 
 
 def training_texts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> list[tuple[str, str]]:
@@ -191,11 +219,14 @@ def identify_languages(
     """``docs`` with ``lang_pred``, ``score`` and ``spans``.
 
     Languages are learned from rows where ``may_train`` holds and ``lang_col``
-    isn't NULL; predictions use the text alone.  ``score`` is the predicted
-    language's share of the letters.  A text that is NULL or has no letter is
-    ``und`` with score 0, as is every text if nothing could be learned.  Words
-    in a script that no learned language uses decide nothing.  Columns of
-    ``docs`` named like an added one are replaced.
+    isn't NULL; predictions use the text alone.  ``score`` is the share of all
+    letters that the predicted language holds and that look like it.  Words in a
+    script that no learned language uses decide nothing and only lower the
+    score, as do stretches that fit no learned language; a text of nothing else
+    has score 0.  Telling such stretches apart takes some ten thousand letters
+    to learn from.  A text that is NULL or has no letter is ``und`` with score
+    0, as is every text if nothing could be learned.  Columns of ``docs`` named
+    like an added one are replaced.
     """
     model = learn(training_texts(docs.where(may_train), id_col, text_col, lang_col))
     span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])

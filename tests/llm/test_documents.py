@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sylva.llm import divergence, language_id, line_dedup, passage_dedup, pii, simhash, suffix_array, warc
 
 SCHEMA = "doc_id long, text string, lang string, kept_text string, __text string"
@@ -101,6 +102,23 @@ def test_languages_and_spans(docs):
     assert found[14]["lang_pred"] in ("en", "de")  # letters of a script never learned
 
 
+def test_foreign_texts_score_low_and_are_left_out(spark):
+    # Made up: two languages of random words from their own syllables, and texts in neither.
+    draw = random.Random(2)
+    syllables = {"en": ["the", "ing", "er", "an", "on", "st"], "de": ["der", "sch", "ein", "ung", "ge", "ich"]}
+    prose = lambda lang: " ".join("".join(draw.choices(syllables[lang], k=draw.randint(1, 3))) for _ in range(200))
+    russian, polish = "Люди рождаются свободными и равными " * 9, "wszyscy ludzie rodzą się wolni i równi pod względem praw " * 9
+    half = prose("en")
+    own = {100: russian, 101: "人人生而自由在尊严和权利上一律平等" * 9, 102: polish, 103: half + " " + "ж" * sum(map(str.isalpha, half))}
+    rows = [(i, prose(lang), lang) for i, lang in enumerate(["en", "de"] * 40)] + [(i, x, None) for i, x in own.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = by_id(language_id.identify_languages(docs, F.lit(True)), "doc_id")
+    assert all(found[i]["lang_pred"] == lang and found[i]["score"] > 0.9 for i, _, lang in rows if lang)
+    assert [found[i]["score"] for i in (100, 101, 102)] == [0, 0, 0]
+    assert found[103]["lang_pred"] == "en" and abs(found[103]["score"] - 0.5) < 0.01
+    assert set(by_id(corpus_pipeline.keep_languages(spark, docs, ""), "doc_id")) == {*range(80), 103}
+
+
 def test_fingerprints_link_within_four_bits(spark, docs):
     found = simhash.near_duplicates(docs).collect()
     words = SHARED.split()
