@@ -4,7 +4,8 @@ Patterns find plain e-mail and IP addresses, payment cards and international
 phone numbers.  Around every other digit or @, a semi-Markov conditional random
 field scores whole spans of words (their shape, length and the words before
 them) and chooses boundaries and types together by dynamic programming.  It adds
-numbers written in other ways, account numbers and credentials.
+numbers written in other ways, account numbers and credentials.  Long words, such
+as web tokens, signed links and JSON without blanks, are searched piece by piece.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-#: Words in one span, characters in one word, and words around a digit that are looked at.
+#: Words or groups of digits in one span, characters in a span of several, and words before a span that are looked at.
 MAX_WORDS = 7
 MAX_CHARS = 120
 CONTEXT_WORDS = 3
@@ -242,6 +243,59 @@ def trained_weights() -> Weights:
 
 
 ISLAND_START = re.compile("[0-9@]")
+CUE_WORD = re.compile(r"[^\W\d]+|[€$]")
+#: Pieces of long words: unbroken base64 text, or else a run of the characters that credentials and web tokens consist of.
+TOKEN = re.compile(
+    r"(?<![A-Za-z0-9+/_.~%@-])[A-Za-z0-9+/]{40,}+={0,2}(?![A-Za-z0-9_.~%@-])|[A-Za-z0-9_.~%+@-]++"
+)
+#: Groups of digits with marks between them, not started by the digits of a %20.
+NUMBER = re.compile(r"(?<!%)(?<!%[0-9A-Fa-f])[+(]*+[0-9]++(?:[().+/-]{1,3}+[0-9]++)*+")
+GROUP = re.compile(r"[+(]*[0-9]++")
+LEAST_TOKEN, LEAST_DIGITS = 15, 7
+
+
+def is_wordy(token: str) -> bool:
+    """Whether most of a token is ordinary words, as in the last part of many links."""
+    parts = re.split(r"[^A-Za-z0-9]+", token)
+    return 2 * sum(len(x) for x in parts if x.isalpha() and (x[1:].islower() or x.isupper())) > len(token)
+
+
+def candidates(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Where a long word may hold a credential of any length, or a number of at most ``MAX_WORDS`` groups of digits."""
+    for m in TOKEN.finditer(text, start, end):
+        low, high = trimmed(text, *m.span())
+        if (high - low >= LEAST_TOKEN or "@" in m[0]) and ISLAND_START.search(text, low, high) and not is_wordy(text[low:high]):
+            yield low, high
+    for m in NUMBER.finditer(text, start, end):
+        groups = [g.span() for g in GROUP.finditer(text, *m.span())]
+        for i, (low, _) in enumerate(groups):
+            for _, high in groups[i : i + MAX_WORDS]:
+                if high - low > MAX_CHARS:
+                    break
+                if sum("0" <= c <= "9" for c in text[low:high]) >= LEAST_DIGITS:
+                    yield low, high
+
+
+def find_within(text: str, start: int, end: int, weights: Weights) -> Iterator[Span]:
+    """Spans that the model finds inside one long word: the best choice of candidates that don't overlap."""
+    found = sorted(set(candidates(text, start, end)))
+    borders = sorted({x for pair in found for x in pair})
+    index = {x: i for i, x in enumerate(borders)}
+
+    def ways() -> Iterator[Edge]:
+        at = 0
+        for low, high in found:
+            while at <= index[low]:
+                yield Edge(at, at + 1, "", [])
+                at += 1
+            own = features(text[low:high], CUE_WORD.findall(text, max(0, low - 60), low)[-CONTEXT_WORDS:])
+            yield from [Edge(index[low], index[high], k, own) for k in KINDS if k != "email" or "@" in text[low:high]]
+        yield from [Edge(i, i + 1, "", []) for i in range(at, len(borders) - 1)]
+
+    for e in best_spans(ways(), max(0, len(borders) - 1), weights):
+        yield Span(borders[e.source], e.kind, borders[e.target])
+
+
 BLANK = re.compile(r"\s")
 WORD = re.compile(r"\S+")
 
@@ -251,7 +305,7 @@ def find_loose(text: str, weights: Weights) -> Iterator[Span]:
 
     Words without a digit or @ can't start or end a span on their own, so the
     best division of a text is that of each stretch around such words.  Words of
-    over ``MAX_CHARS`` characters are in no span.
+    over ``MAX_CHARS`` characters are divided on their own.
     """
     island: list[tuple[int, int]] = []
     end = 0
@@ -271,22 +325,32 @@ def find_loose(text: str, weights: Weights) -> Iterator[Span]:
         word = (near[-1][0], close.end())
         earlier = near[-2:-1] if text[at] == "@" and word[0] == at else []
         following = WORD.search(text, word[1], word[1] + MAX_CHARS) if text[at] == "@" and close[0] == "@" else None
+        if following and following.end() == word[1] + MAX_CHARS:
+            following = None  # perhaps cut off, so it is looked at on its own
         own = [*earlier, word, *([following.span()] if following else [])]
         if island and text[end : own[0][0]] != " ":
             yield from solve()
             island = []
-        end = own[-1][1]
+        free, end = end, own[-1][1]
         if word[1] - word[0] <= MAX_CHARS:
             island += own
-        elif island:
+            continue
+        if island:
             yield from solve()
             island = []
+        start = word[0]
+        while start > free and not text[start - 1].isspace():
+            start -= 1
+        yield from find_within(text, start, word[1], weights)
     if island:
         yield from solve()
 
 
 def find_spans(text: str, weights: Weights) -> tuple[list[Span], list[Span]]:
-    """Spans of the patterns, and those with the model's added where they overlap none."""
+    """Spans of the patterns, and those with the model's added where they overlap none.
+
+    Of a long credential that holds a pattern's span by chance, the rest is added.
+    """
     base = find_patterns(text)
     taken = sorted((x.start, x.end) for x in base)
     added, i = [], 0
@@ -295,6 +359,14 @@ def find_spans(text: str, weights: Weights) -> tuple[list[Span], list[Span]]:
             i += 1
         if all(b <= x.start or a >= x.end for a, b in taken[i : i + 4]):
             added.append(x)
+        elif x.end - x.start > MAX_CHARS:
+            at, k = x.start, i
+            while k < len(taken) and taken[k][0] < x.end:
+                if taken[k][0] > at:
+                    added.append(Span(at, x.kind, taken[k][0]))
+                at, k = max(at, taken[k][1]), k + 1
+            if at < x.end:
+                added.append(Span(at, x.kind, x.end))
     return base, sorted([*base, *added], key=lambda x: (x.start, KINDS.index(x.kind)))
 
 

@@ -173,6 +173,29 @@ def test_personal_data(spark):
     assert pii.find_patterns("1" * 30_000 + "a" * 30_000 + "@") == []
 
 
+def test_personal_data_in_long_words():
+    # Made-up tokens, keys and numbers.
+    draw = random.Random(4)
+    some = lambda n, letters="ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789": "".join(draw.choices(letters, k=n))
+    web, key, base64_text = f"eyJ{some(40)}.eyJ{some(300)}-{some(30)}.{some(43)}", some(64, "0123456789abcdef"), f"{some(70)}/{some(9)}+{some(90)}=="
+    link = "https://files.example.com/reports/some-long-title-about-the-10-best-boats-in-the-old-harbour-of-the-town?lang=en&signature="
+    cases = [
+        (f"Bearer {web} was sent", "Bearer <secret> was sent"),
+        (f"see {link}{key}&page=2 there", f"see {link}<secret>&page=2 there"),
+        ('{"name":"x","note":"%s","phone":"555-123-4567","year":1999,"ssn":"123-45-6789","day":"2024-01-31"}' % ("word," * 20),
+         '{"name":"x","note":"%s","phone":"<phone>","year":1999,"ssn":"<account>","day":"2024-01-31"}' % ("word," * 20)),
+        ("请" * 300 + "555-123-4567" + "谢" * 100, "请" * 300 + "<phone>" + "谢" * 100),
+        (f'{{"key":"{base64_text}"}}', '{"key":"<secret>"}'),
+        ("a" * 500 + "1" + some(50), "<secret>"),
+        (link, link),
+    ]
+    weights = pii.trained_weights()
+    for text, wanted in cases:
+        assert pii.masked(text, pii.find_spans(text, weights)[1]) == wanted
+    card = "x4111111111111111x"
+    assert pii.masked(web + card + web, pii.find_spans(web + card + web, weights)[1]) == "<secret><card><secret>"
+
+
 def test_archives_round_trip(spark, scratch):
     tricky = "x\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"
     bodies = {1: "same", 2: "same", 3: None, 4: tricky, 5: "é" * 5000, 6: "", 7: "same"}
