@@ -13,6 +13,8 @@ from sylva.workspace import new_run_dir, write_table
 BLANKS = " \t\n\x0b\f\r"
 #: Texts that Python code holds results for at a time.
 SLICE_ROWS = 200
+#: UTF-8 bytes with A-Z in lower case, and a blank for every ASCII character that is neither letter nor digit.
+FOLDED = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256)).lower()
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -20,6 +22,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def plain_words(text: str | None) -> list[bytes]:
+    """Lower-cased runs of letters, digits and non-ASCII characters; NULL has none."""
+    return (text or "").encode().translate(FOLDED).split()
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
