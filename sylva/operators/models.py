@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,22 +61,21 @@ def random_forest(label: str = P.LABEL, seed: int = 42, **params) -> RandomFores
 
 
 def build_pipeline(
-    features: list[str], classifier, max_categories: int | None = None, handle_invalid: str = "keep"
+    features: list[str], classifier, max_categories: int | None = None, handle_invalid: str = "error"
 ) -> Pipeline:
     """Assembler, optional categorical indexer, classifier.
 
     With ``max_categories`` slots holding at most that many distinct values
-    become categorical.  ``handle_invalid`` says what happens to a category
-    first seen at scoring time: ``keep`` gives it a spare index, ``skip`` leaves
-    its row out, and ``error`` fails the job.
+    become categorical.  ``handle_invalid`` says what happens to rows with a NULL
+    feature or a category not seen in training: ``error`` fails the job, ``skip``
+    leaves the row out, and ``keep`` scores it, with a spare index for the category.
     """
+    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid=handle_invalid)
     if max_categories is None:
-        return Pipeline(
-            stages=[VectorAssembler(inputCols=features, outputCol="features"), classifier]
-        )
+        return Pipeline(stages=[assembler, classifier])
     return Pipeline(
         stages=[
-            VectorAssembler(inputCols=features, outputCol="rawFeatures"),
+            assembler.setOutputCol("rawFeatures"),
             VectorIndexer(
                 inputCol="rawFeatures",
                 outputCol="features",
@@ -93,6 +92,16 @@ def classifier_of(model: PipelineModel):
     return model.stages[-1]
 
 
+def is_scorable(model: PipelineModel) -> Column:
+    """Whether a row has all features, and in categorical slots only values seen in training."""
+    assembler, indexer = model.stages[0], model.stages[1]
+    names = assembler.getInputCols()
+    checks = [F.col(c).isNotNull() for c in names]
+    for slot, values in dict(indexer.categoryMaps).items():
+        checks.append(F.coalesce(F.col(names[slot]).cast("double").isin([float(v) for v in dict(values)]), F.lit(False)))
+    return F.least(*checks)
+
+
 def predict_proba(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
     """Score rows: kept columns, prediction and the probability array."""
     scored = model.transform(df)

@@ -137,6 +137,11 @@ def clean_observations(feed: DataFrame) -> DataFrame:
     return to_wide(current.where(F.col("_valid")), keep=["obs_id", "survey_tile"])
 
 
+def clean_cells(current: DataFrame) -> DataFrame:
+    """The training table from rows that are each cell's newest already."""
+    return to_wide(current.where(F.size(observation_reasons()) == 0), keep=["obs_id", "survey_tile"])
+
+
 def duplicate_audit(feed: DataFrame) -> DataFrame:
     """Per source file: lines, distinct lines, repeats, cells and superseded lines.
 

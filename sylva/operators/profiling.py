@@ -36,6 +36,13 @@ def class_imbalance(df: DataFrame, label: str = P.LABEL) -> DataFrame:
     ).withColumn("ratio", F.col("largest_rows") / F.col("smallest_rows"))
 
 
+def class_weights(df: DataFrame, label: str = P.LABEL) -> DataFrame:
+    """Rows of each label, and the ``weight`` per row that gives all labels the same total."""
+    everything = Window.partitionBy(F.lit(0))  # over one row per label
+    weight = F.sum("rows").over(everything) / (F.count(F.lit(1)).over(everything) * F.col("rows"))
+    return df.groupBy(label).agg(F.count(F.lit(1)).alias("rows")).withColumn("weight", weight)
+
+
 def split_class_counts(df: DataFrame, label: str = P.LABEL, split: str = "split") -> DataFrame:
     """Rows per split part and label, with each label's share of its part."""
     counts = df.groupBy(split, label).agg(F.count(F.lit(1)).alias("rows"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sylva import presets as P
 from sylva.operators import observations as obs
@@ -15,6 +16,8 @@ from sylva.plans.common import (
 )
 from sylva.plans.common import current as current_cells
 from sylva.plans.common import feed, output_dir
+from sylva.operators.imputation import fill_missing
+from sylva.operators.reshape import compact_observations
 from sylva.workspace import write_table
 
 
@@ -49,6 +52,17 @@ def clean_observations(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(obs.clean_observations(feed(spark, data_dir)), f"{path}/clean_observations")
 
 
+def fill_missing_measurements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cells that only lack measurements, with each gap filled by its soil's median over the clean cells."""
+    path = output_dir(spark, "fill_missing_measurements", out_dir)
+    current = write_table(current_cells(spark, data_dir), f"{path}/current_observations")
+    reasons = obs.observation_reasons()
+    gaps = compact_observations(current.where(reasons == F.array(F.lit("measurement_null"))))
+    clean = compact_observations(current.where(F.size(reasons) == 0))
+    filled = fill_missing(gaps, clean).select("obs_id", *P.COMPACT_FEATURES, P.LABEL, "filled")
+    return write_table(filled, f"{path}/filled_observations")
+
+
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file: lines, distinct lines, repeats, cells and lines later superseded."""
     return obs.duplicate_audit(feed(spark, data_dir))
@@ -172,3 +186,31 @@ SELECT obs_id, CAST(version AS INTEGER) AS version, loaded_at AS valid_from, val
                    lambda x: x IS NOT NULL) AS changed
 FROM v
 """
+
+FILLED_CELLS_SQL = f"""
+WITH {CURRENT_CTE_SQL},
+checked AS (
+  SELECT obs_id, {", ".join(P.MEASUREMENTS)}, {OBSERVATION_REASONS_SQL} AS reasons,
+    CAST(list_position([{", ".join(P.RAW_REGION_COLS)}], 1) - 1 AS DOUBLE) AS {P.REGION_INDEX},
+    CAST(list_position([{", ".join(P.RAW_SOIL_COLS)}], 1) - 1 AS DOUBLE) AS {P.SOIL_INDEX},
+    CAST({P.LABEL} AS DOUBLE) AS {P.LABEL}
+  FROM current_rows
+),
+long AS (
+  UNPIVOT (SELECT {P.SOIL_INDEX}, {", ".join(P.MEASUREMENTS)} FROM checked WHERE len(reasons) = 0)
+  ON {", ".join(P.MEASUREMENTS)} INTO NAME feature VALUE v
+),
+places AS (
+  SELECT *, row_number() OVER (PARTITION BY {P.SOIL_INDEX}, feature ORDER BY v) AS i,
+    count(*) OVER (PARTITION BY {P.SOIL_INDEX}, feature) AS n,
+    row_number() OVER (PARTITION BY feature ORDER BY v) AS i_all, count(*) OVER (PARTITION BY feature) AS n_all
+  FROM long
+),
+own AS (SELECT {P.SOIL_INDEX}, feature, v FROM places WHERE i = (n + 1) // 2),
+overall AS (SELECT feature, v FROM places WHERE i_all = (n_all + 1) // 2)
+SELECT obs_id,
+  {", ".join(f"coalesce({c}, (SELECT v FROM own WHERE own.soil = g.soil AND feature = '{c}'), (SELECT v FROM overall WHERE feature = '{c}')) AS {c}" for c in P.MEASUREMENTS)},
+  {P.REGION_INDEX}, {P.SOIL_INDEX}, {P.LABEL},
+  list_filter([{", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in P.MEASUREMENTS)}], lambda x: x IS NOT NULL) AS filled
+FROM checked g WHERE reasons = ['measurement_null']
+"""

@@ -40,38 +40,41 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else new_run_dir(spark, job)
 
 
-# Rows per partition of a training table.  Tree learners sample rows and
-# shuffle their statistics per partition, so the number follows the row count
-# alone: a seed then gives the same model on any machine.
-TRAINING_ROWS_PER_PARTITION = 20_000
+def training_partitions(rows: int) -> int:
+    """Partitions of a training table: a power of two that grows with the square root of ``rows``.
 
-
-def training_partitions(rows: int, rows_per_partition: int = TRAINING_ROWS_PER_PARTITION) -> int:
-    """Partitions of a training table of ``rows`` rows."""
-    return max(1, math.ceil(rows / rows_per_partition))
+    Tree learners sample rows per partition, so the number follows the row count
+    alone: a seed then gives the same model on any machine.  Every partition
+    also gathers statistics of all tree nodes, so more of them cost more.
+    """
+    return 2 ** max(0, round(math.log2(max(1, rows) ** 0.5 / 40)))
 
 
 def training_tables(
-    spark: SparkSession, data_dir: str, run_dir: str, compact: bool = False, partitions: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_dir: str,
+    compact: bool = False,
+    cells: DataFrame | None = None,
+    key: str = "obs_id",
+    split_seed: int = P.SPLIT_SEED,
 ) -> dict[str, DataFrame]:
-    """Write the clean cells with their split once, and read back train and test.
+    """Write clean cells with their split once, and read back train and test.
 
     The written table cuts the lineage of cleaning, so the many model fits
-    that follow restart from it.  It is hash-partitioned and sorted by
-    cell, and has ``partitions`` partitions (by default, as many as its row
-    count asks for), so that a fixed seed repeats its model.  ``compact`` decodes the one-hot groups into two indexes first.
+    that follow restart from it.  It is then laid out by cell once, so that a
+    fixed seed repeats its model.  ``cells`` are wide cells with the column
+    ``key``, by default the clean cells of ``data_dir``.  ``compact`` decodes the
+    one-hot groups into two indexes first.
     """
     from sylva.operators.models import training_layout
     from sylva.operators.sampling import train_validation_test_split
 
-    cells = clean(spark, data_dir)
+    cells = clean(spark, data_dir) if cells is None else cells
     if compact:
-        cells = compact_from_wide(cells, keep=["obs_id"])
-    split = train_validation_test_split(cells)
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = write_table(training_layout(split, partitions=shuffle), f"{run_dir}/cells")
-    parts = partitions or training_partitions(table.count())
-    table = training_layout(table, partitions=parts).persist()
+        cells = compact_from_wide(cells, keep=[key])
+    table = write_table(train_validation_test_split(cells, key, split_seed), f"{run_dir}/cells")
+    table = training_layout(table, key, training_partitions(table.count())).persist()
     train = table.where(F.col("split") != "test").drop("split")
     return {
         "all": table,

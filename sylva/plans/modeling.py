@@ -47,16 +47,19 @@ def wide_tree_pipeline(seed: int, **params):
 
 
 def compact_tree_pipeline(seed: int, **params):
-    """Compact features with categorical region and soil, and a decision tree."""
+    """Compact features with categorical region and soil, and a decision tree.
+
+    A soil too rare to be in the rows that a search fits on must not fail its validation.
+    """
     return M.build_pipeline(
-        P.COMPACT_FEATURES, M.decision_tree(seed=seed, **params), max_categories=P.MAX_CATEGORIES
+        P.COMPACT_FEATURES, M.decision_tree(seed=seed, **params), P.MAX_CATEGORIES, handle_invalid="keep"
     )
 
 
 def compact_forest_pipeline(seed: int, **params):
     """Compact features with categorical region and soil, and a random forest."""
     return M.build_pipeline(
-        P.COMPACT_FEATURES, M.random_forest(seed=seed, **params), max_categories=P.MAX_CATEGORIES
+        P.COMPACT_FEATURES, M.random_forest(seed=seed, **params), P.MAX_CATEGORIES, handle_invalid="keep"
     )
 
 
@@ -68,12 +71,12 @@ def _labelled(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 class DefaultTree:
-    """The default tree on the wide training cells, with its run folder."""
+    """The default tree on the wide training cells, with its run folder; ``cells`` are options of ``training_tables``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, seed: int, job: str, out_dir: str | None):
+    def __init__(self, spark: SparkSession, data_dir: str, seed: int, job: str, out_dir: str | None, **cells):
         self.spark = spark
         self.run_dir = output_dir(spark, job, out_dir)
-        self._tables = training_tables(spark, data_dir, self.run_dir)
+        self._tables = training_tables(spark, data_dir, self.run_dir, **cells)
         self.tables = _labelled(self._tables)
         try:
             self.model = wide_tree_pipeline(seed, **P.TREE_DEFAULTS).fit(self.tables["train"])
@@ -342,13 +345,13 @@ def tuned_forest(spark: SparkSession, data_dir: str, seed: int, model_dir: str)
 
 
 class ForestSearch:
-    """Hold-out search of the 4-point forest grid on compact cells."""
+    """Hold-out search of the 4-point forest grid on compact cells; ``cells`` are options of ``training_tables``."""
 
-    def __init__(self, spark, data_dir, seed, job, out_dir):
+    def __init__(self, spark, data_dir, seed, job, out_dir, **cells):
         self.spark = spark
         self.seed = seed
         self.run_dir = output_dir(spark, job, out_dir)
-        self._tables = training_tables(spark, data_dir, self.run_dir, compact=True)
+        self._tables = training_tables(spark, data_dir, self.run_dir, compact=True, **cells)
         self.tables = _labelled(self._tables)
         try:
             self.result = tuning.holdout_search(

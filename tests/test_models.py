@@ -58,7 +58,8 @@ def test_importances_rank_elevation_first(spark, tree):
 
 
 def test_node_table_walk_reproduces_predictions(spark, tree, scratch):
-    nodes = M.tree_nodes(spark, tree.tree, P.WIDE_FEATURES, os.path.join(scratch, "model")).collect()
+    table = M.tree_nodes(spark, tree.tree, P.WIDE_FEATURES, os.path.join(scratch, "model"))
+    nodes = table.collect()
     assert len(nodes) == tree.tree.numNodes
     by_id = {n["node_id"]: n for n in nodes}
     for n in nodes:
@@ -67,7 +68,6 @@ def test_node_table_walk_reproduces_predictions(spark, tree, scratch):
         else:
             assert by_id[n["left_id"]]["depth"] == n["depth"] + 1
             assert by_id[n["right_id"]]["depth"] == n["depth"] + 1
-    table = spark.createDataFrame(nodes)
     routed = route_through_tree(tree.tables["test"], table, P.WIDE_FEATURES)
     scored = M.predict_proba(tree.model, tree.tables["test"], ["obs_id"]).select("obs_id", "prediction")
     joined = routed.join(scored.withColumnRenamed("prediction", "model_prediction"), "obs_id")
@@ -92,8 +92,8 @@ def test_tree_grid_order_and_leaderboard(spark, small_dir):
 
 def test_forest_on_compact_cells(spark, small_dir):
     row = modeling.fit_forest(spark, small_dir).first()
-    assert row["num_trees"] == 10 and row["max_tree_depth"] <= 20
-    assert 0 <= row["test_accuracy"] <= 1
+    assert row["num_trees"] == 10 and 5 < row["max_tree_depth"] <= 20 and row["total_nodes"] > 1000
+    assert row["test_accuracy"] > profiles.random_baseline(spark, small_dir).first()["baseline"] + 0.1
 
 
 def test_search_jobs_agree_and_parts_match_split(spark, small_dir):
@@ -105,3 +105,19 @@ def test_search_jobs_agree_and_parts_match_split(spark, small_dir):
     split = {r["split"]: r["count"] for r in profiles.train_test_split(spark, small_dir).groupBy("split").count().collect()}
     assert {k: v["rows"] for k, v in parts.items()} == split
     assert all(0 <= v["accuracy"] <= 1 for v in parts.values())
+
+
+@pytest.mark.parametrize("policy", ["error", "skip", "keep"])
+def test_invalid_values_by_policy(spark, policy):
+    rows = [(float(i % 3), float(i), float(i % 3)) for i in range(60)]
+    model = M.build_pipeline(["kind", "x"], M.decision_tree(), 10, **({} if policy == "error" else {"handle_invalid": policy})).fit(
+        spark.createDataFrame(rows, f"kind double, x double, {P.LABEL} double")
+    )
+    odd = spark.createDataFrame([(1.0, 1.0), (9.0, 1.0), (None, 1.0), (2.0, None)], "kind double, x double")
+    assert [r[0] for r in odd.select(M.is_scorable(model)).collect()] == [True, False, False, False]
+    if policy == "error":
+        with pytest.raises(Exception):
+            model.transform(odd).collect()
+    else:
+        scored = model.transform(odd).collect()
+        assert len(scored) == {"skip": 1, "keep": 4}[policy] and scored[0]["prediction"] == 1.0
