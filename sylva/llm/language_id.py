@@ -32,7 +32,7 @@ SCRIPT_STARTS = {
 STARTS, SCRIPTS = list(SCRIPT_STARTS), list(SCRIPT_STARTS.values())
 WORD = re.compile(r"[^\W\d_]+")
 
-#: Labelled documents, chosen by hash, that each language is learned from, and their longest text.
+#: Labelled documents, chosen by hash, that each language is learned from at most, and their longest text.
 TRAINING_DOCS = 500
 TRAINING_CHARS = 50_000
 #: What a language loses at most by one word, and what a change of language costs.
@@ -195,17 +195,21 @@ def describe(text: str | None, rows: np.ndarray, words: WordScores) -> tuple[str
 
 
 def training_texts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> list[tuple[str, str]]:
-    """At most ``TRAINING_DOCS`` labelled texts per language, those with the least hashes."""
+    """At most ``TRAINING_DOCS`` labelled texts per language, those with the least hashes of their ids.
+
+    A bound from each language's row count leaves few ids to rank.  The chosen ids,
+    at most ``TRAINING_DOCS`` per language, go to the texts and not the other way.
+    Of these, texts of over ``TRAINING_CHARS`` characters are left out.
+    """
+    ids = docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"))
+    sizes = ids.groupBy("lang").agg(F.count("*").alias("n"))  # one row per language
+    share = F.least(F.lit(1.0), 2.0 * TRAINING_DOCS / F.col("n"))
+    few = ids.join(F.broadcast(sizes), "lang").where(F.xxhash64("id") <= share * 2.0**64 - 2.0**63)
     rank = F.row_number().over(W.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
+    chosen = few.withColumn("rank", rank).where(F.col("rank") <= TRAINING_DOCS).select(F.col("id").alias("__id"))
     usable = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) <= TRAINING_CHARS))
-    chosen = (
-        usable.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= TRAINING_DOCS)
-        .select(F.col("id").alias("__id"))
-    )
-    rows = usable.join(chosen, F.col(id_col) == F.col("__id"), "left_semi").select(lang_col, text_col)
-    return [(r[0], r[1]) for r in rows.toLocalIterator()]
+    rows = usable.join(F.broadcast(chosen), F.col(id_col) == F.col("__id"), "left_semi")
+    return [(r[0], r[1]) for r in rows.select(lang_col, text_col, id_col).dropDuplicates([lang_col, id_col]).toLocalIterator()]
 
 
 def identify_languages(
