@@ -4,8 +4,8 @@ Patterns find plain e-mail and IP addresses, payment cards and international
 phone numbers.  Around every other digit or @, a semi-Markov conditional random
 field scores whole spans of words (their shape, length and the words before
 them) and chooses boundaries and types together by dynamic programming.  It adds
-numbers written in other ways, account numbers and credentials.  Long words, such
-as web tokens, signed links and JSON without blanks, are searched piece by piece.
+numbers written in other ways, account numbers and credentials.  Words that join
+several values, such as links and JSON without blanks, are searched piece by piece.
 """
 
 from __future__ import annotations
@@ -264,7 +264,7 @@ def candidates(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
     """Where a long word may hold a credential of any length, or a number of at most ``MAX_WORDS`` groups of digits."""
     for m in TOKEN.finditer(text, start, end):
         low, high = trimmed(text, *m.span())
-        if (high - low >= LEAST_TOKEN or "@" in m[0]) and ISLAND_START.search(text, low, high) and not is_wordy(text[low:high]):
+        if "@" in m[0] or high - low >= LEAST_TOKEN and ISLAND_START.search(text, low, high) and not is_wordy(text[low:high]):
             yield low, high
     for m in NUMBER.finditer(text, start, end):
         groups = [g.span() for g in GROUP.finditer(text, *m.span())]
@@ -296,16 +296,17 @@ def find_within(text: str, start: int, end: int, weights: Weights) -> Iterator[S
         yield Span(borders[e.source], e.kind, borders[e.target])
 
 
-BLANK = re.compile(r"\s")
 WORD = re.compile(r"\S+")
+#: What joins several values in one word, as in links, settings and JSON without blanks.
+JOINT = re.compile(r"[\"{}\[\]<>=&?|;]|[^\W\d_'][:/]|':")
 
 
 def find_loose(text: str, weights: Weights) -> Iterator[Span]:
     """Spans that the model finds.
 
     Words without a digit or @ can't start or end a span on their own, so the
-    best division of a text is that of each stretch around such words.  Words of
-    over ``MAX_CHARS`` characters are divided on their own.
+    best division of a text is that of each stretch around such words.  Words that
+    join several values, or of over ``MAX_CHARS`` characters, are divided on their own.
     """
     island: list[tuple[int, int]] = []
     end = 0
@@ -332,7 +333,7 @@ def find_loose(text: str, weights: Weights) -> Iterator[Span]:
             yield from solve()
             island = []
         free, end = end, own[-1][1]
-        if word[1] - word[0] <= MAX_CHARS:
+        if word[1] - word[0] <= MAX_CHARS and not JOINT.search(text, *trimmed(text, *word)):
             island += own
             continue
         if island:
