@@ -16,21 +16,27 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window as W, functions
 
 from sylva.llm.common import read
 
-#: Rows per block of candidates and of queries; they bound a task's score array.
-CANDIDATE_ROWS = 1024
-QUERY_ROWS = 2048
-#: Queries scored together, so that their scores stay in a core's cache.
-BATCH_QUERIES = 64
+#: Candidates are dealt into this many blocks, if that gives no fewer and no more rows a block than stated.
+#: Every row is sent to all blocks of the other side, so larger blocks send less.
+CANDIDATE_BLOCKS = 64
+LEAST_ROWS, MOST_ROWS = 1024, 65_536
+#: Scores that a task holds at a time; few enough to stay in a core's cache.
+BATCH_SCORES = 65_536
 SCALE = 256
-#: Larger components saturate, so that sums stay within 64 bits.
-MAX_COMPONENT = 2**24
 
 
 def score_terms(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Inner products of all query rows with all candidate rows, term by term."""
+    """Inner products of all query rows with all candidate rows, term by term.
+
+    Rows hold whole numbers.  Sums that may pass 64 bits are added up as Python
+    integers, which are slower and have no limit.
+    """
     most = queries.shape[1] * int(np.abs(queries).max(initial=0)) * int(np.abs(candidates).max(initial=0))
-    kind = np.int32 if most < 2**31 else np.int64
-    queries, candidates = queries.astype(kind), np.asfortranarray(candidates, kind)
+    kind = np.int32 if most < 2**31 else np.int64 if most < 2**63 else object
+    if kind is object:
+        queries, candidates = (np.array([[int(x) for x in row] for row in m], object).reshape(m.shape) for m in (queries, candidates))
+    else:
+        queries, candidates = queries.astype(kind), np.asfortranarray(candidates, kind)
     scores = np.zeros((len(queries), len(candidates)), kind)
     for term in range(queries.shape[1]):
         holders, postings = np.flatnonzero(queries[:, term]), np.flatnonzero(candidates[:, term])
@@ -52,12 +58,13 @@ def select_top(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return found[np.lexsort((ids[found], -scores[found]))][:k]
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+def _matrix(vectors: pa.ChunkedArray, width: int, scale: int) -> np.ndarray:
+    """The scaled components, rounded down; shorter rows are filled up with zeros."""
     flat = vectors.combine_chunks()
     lengths = flat.value_lengths().to_numpy(zero_copy_only=False)
-    out = np.zeros((len(lengths), width), np.int64)
+    out = np.zeros((len(lengths), width))
     out[np.arange(width) < lengths[:, None]] = flat.flatten().to_numpy(zero_copy_only=False)
-    return out
+    return np.floor(scale * out)
 
 
 def exact_top_k(
@@ -73,21 +80,20 @@ def exact_top_k(
     Components x count as ``floor(scale * x)``.  Rows without an id, and vectors
     that are NULL or hold a NULL or non-finite component, take no part.  A
     shorter vector counts as filled up with zeros.  A row never matches rows
-    with its own id; other repeated vectors are candidates of their own.
+    with its own id; other repeated vectors are candidates of their own.  A score
+    among the best that doesn't fit a long fails the job.
     """
     finite = lambda x: x.isNotNull() & (F.abs(x) < float("inf"))
-    weight = lambda x: F.greatest(
-        F.lit(-MAX_COMPONENT), F.least(F.lit(MAX_COMPONENT), F.floor(scale * x.cast("double")))
-    ).cast("int")
     rows = vectors.where(
         F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & F.forall(vector_col, finite)
     ).select(
         F.col(id_col).cast("long").alias("id"),
-        F.transform(vector_col, weight).alias("v"),
+        F.col(vector_col).alias("v"),
         F.coalesce(is_query, F.lit(False)).alias("is_query"),
     )
     n, n_queries = rows.agg(F.count("*"), F.count_if("is_query")).first()
-    n_blocks, n_query_blocks = n // CANDIDATE_ROWS + 1, n_queries // QUERY_ROWS + 1
+    n_blocks = n // min(MOST_ROWS, max(LEAST_ROWS, n // CANDIDATE_BLOCKS)) + 1
+    n_query_blocks = n_queries // MOST_ROWS + 1
 
     def block(column: str, of: int) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(of)).cast("int")
@@ -106,13 +112,14 @@ def exact_top_k(
     def best_of_cell(cell: pa.Table) -> pa.Table:
         width = int(max(1, pc.max(pc.list_value_length(cell["v"])).as_py()))
         asked = cell["is_query"].to_numpy()
-        ids, v = cell["id"].to_numpy(), _matrix(cell["v"], width)
+        ids, v = cell["id"].to_numpy(), _matrix(cell["v"], width, scale)
         queries, candidates = ids[asked], ids[~asked]
         found: list[tuple[np.ndarray, ...]] = []
         if len(queries) and len(candidates):
             present, weights, others_v = set(candidates.tolist()), v[asked], v[~asked]
-            for start in range(0, len(queries), BATCH_QUERIES):
-                part = slice(start, start + BATCH_QUERIES)
+            step = max(1, BATCH_SCORES // len(candidates))
+            for start in range(0, len(queries), step):
+                part = slice(start, start + step)
                 for query, scores in zip(queries[part], score_terms(weights[part], others_v), strict=True):
                     others = candidates != query if query in present else slice(None)
                     scores, other_ids = scores[others], candidates[others]
