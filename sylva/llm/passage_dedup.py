@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sylva.llm.common import read
-from sylva.llm.suffix_array import repeats_predecessor, suffix_array
+from sylva.llm.suffix_array import permuted_prefixes, suffix_array
 
 MIN_BYTES = 50
 #: Length of the strings whose hashes serve as anchors.
@@ -26,7 +26,7 @@ ANCHOR_BYTES = 16
 #: Bytes of text that a task hashes together, that the anchors of one shard stand for, and that one suffix array covers.
 SLICE_BYTES = 4 << 20
 ANCHOR_SHARD_BYTES = 32 << 20
-TEXT_SHARD_BYTES = 4 << 20
+TEXT_SHARD_BYTES = 1 << 20
 #: A run of stretches with one anchor, and the part of the anchor that deals it into a text shard.
 RUN = np.dtype([("start", "<u4"), ("length", "<u4"), ("key", "<u4")])
 NOWHERE = np.iinfo(np.int64).max
@@ -145,20 +145,18 @@ def shared_runs(docs: DataFrame, n_shards: int, min_bytes: int) -> DataFrame:
 def first_owners(texts: list[bytes], owners: np.ndarray, min_bytes: int) -> list[np.ndarray]:
     """For each stretch of each text, the least owner of a text that has it."""
     sizes = np.array([len(t) for t in texts], np.int64)
-    joined = np.frombuffer(b"\0".join([*texts, b""]), np.uint8)
     ends = np.cumsum(sizes + 1) - 1
-    text = joined.astype(np.int64) + 2
+    text = np.frombuffer(b"\0".join([*texts, b"", b""]), np.uint8).astype(np.uint16) + np.uint16(2)
     text[ends] = 1
-    order = suffix_array(np.append(text, 0))[1:]
-    same = repeats_predecessor(joined, order, min_bytes)[order]
-    of = np.repeat(np.arange(len(texts)), sizes + 1)
-    whole = np.arange(len(joined)) + min_bytes <= ends[of]
-    owner = np.where(whole, owners[of], NOWHERE)
-    first = np.flatnonzero(~same)
-    least = np.minimum.reduceat(owner[order], first)
-    out = np.empty(len(joined), np.int64)
-    out[order] = np.repeat(least, np.diff(np.append(first, len(order))))
-    return [out[end - size : max(end - size, end - min_bytes + 1)] for end, size in zip(ends.tolist(), sizes.tolist(), strict=True)]
+    text[-1] = 0
+    order = suffix_array(text)
+    first = np.flatnonzero(permuted_prefixes(text, order)[order] < min_bytes)
+    owner = np.repeat(owners, sizes + 1)
+    owner[np.arange(min_bytes, len(owner) + min_bytes) > np.repeat(ends, sizes + 1)] = NOWHERE  # too near the end for a stretch
+    owner = np.append(owner, NOWHERE)[order]
+    least = np.minimum.reduceat(owner, first)
+    owner[order] = np.repeat(least, np.diff(np.append(first, len(order))))
+    return [owner[end - size : max(end - size, end - min_bytes + 1)] for end, size in zip(ends.tolist(), sizes.tolist(), strict=True)]
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -201,11 +199,12 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         which = np.array([number.setdefault(joined[b - n : b], len(number)) for b, n in zip(stops, length.tolist(), strict=True)])
         owners = np.full(len(number), NOWHERE)
         np.minimum.at(owners, which, doc)
-        earlier = doc > owners[which]  # another document has the whole run
-        spans = [(doc[earlier], start[earlier].astype(np.int64), start[earlier].astype(np.int64) + length[earlier])]
+        # Each stretch's first document, from the suffix array of the distinct runs.
         stretches = first_owners(list(number), owners, min_bytes)
-        partly = np.array([bool((x < o).any()) for x, o in zip(stretches, owners.tolist(), strict=True)])
-        for i in np.flatnonzero(~earlier & partly[which]).tolist():
+        least, most = np.array([(x.min(), x.max()) for x in stretches]).T
+        whole = doc > most[which]
+        spans = [(doc[whole], start[whole].astype(np.int64), start[whole].astype(np.int64) + length[whole])]
+        for i in np.flatnonzero(~whole & (doc > least[which])).tolist():
             found = np.flatnonzero(stretches[which[i]] < doc[i])
             first = np.flatnonzero(np.append(True, np.diff(found) > 1))
             last = np.append(first[1:] - 1, len(found) - 1)

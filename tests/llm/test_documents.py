@@ -2,9 +2,11 @@
 
 import base64
 import hashlib
+import itertools
 import random
 import re
-from collections import defaultdict
+import time
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -70,7 +72,19 @@ def test_suffixes_are_in_order():
     draw = random.Random(3)
     for _ in range(100):
         text = [draw.randint(1, draw.randint(1, 4)) for _ in range(draw.randint(0, 60))] * draw.randint(1, 3) + [0]
-        assert suffix_array.suffix_array(np.array(text)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+        order = suffix_array.suffix_array(np.array(text, np.uint16))
+        assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+        shared = suffix_array.permuted_prefixes(np.array(text, np.uint16), order)
+        for a, b in zip(order.tolist(), order[1:].tolist()):
+            assert shared[b] == next(k for k in itertools.count() if text[a + k] != text[b + k])
+        assert shared[order[0]] == 0
+
+
+def test_shared_texts_of_one_letter_take_little_time():
+    began = time.monotonic()
+    first, second = passage_dedup.first_owners([b"a" * 2_000_000, b"a" * 1_999_999 + b"b"], np.array([7, 3]), 50)
+    assert time.monotonic() - began < 60
+    assert (first == 3).all() and (second == 3).all()
 
 
 def test_counts_of_repeated_words(docs):
@@ -196,6 +210,56 @@ def test_personal_data_in_long_words():
     assert pii.masked(web + card + web, pii.find_spans(web + card + web, weights)[1]) == "<secret><card><secret>"
 
 
+def test_personal_data_in_short_joined_words():
+    # Made-up numbers, addresses and keys.
+    cases = [
+        ('{"note":"","phone":"555-123-4567","ssn":"123-45-6789"}', '{"note":"","phone":"<phone>","ssn":"<account>"}'),
+        ("see https://x.example.com/a?token=0b96a8c8d79c4a5085c919698889f59b72ab7bb6&page=2", "see https://x.example.com/a?token=<secret>&page=2"),
+        ("mailto:anna99@localhost or Tel:555-123-4567", "mailto:<email> or Tel:<phone>"),
+        ('{"id":12345678,"year":"1999","price":"12.50"}', '{"id":12345678,"year":"1999","price":"12.50"}'),
+        ('<a href="http://h.org/2019/05/story-12345.html">1,234,567 on 19/09/2019 at 12:30</a>',) * 2,
+    ]
+    weights = pii.trained_weights()
+    for text, wanted in cases:
+        assert pii.masked(text, pii.find_spans(text, weights)[1]) == wanted
+
+
+def test_fixed_patterns_equal_plain_expressions():
+    luhn = lambda d: sum(sum(divmod(int(x) * (1 + i % 2), 10)) for i, x in enumerate(reversed(d))) % 10 == 0
+    digits = lambda x: re.sub("[^0-9]", "", x)
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda x: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: all(int(p) <= 255 for p in x.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda x: 14 <= len(digits(x)) <= 19 and luhn(digits(x))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda x: 10 <= len(digits(x)) <= 15),
+    }
+    draw, found = random.Random(6), set()
+    parts = ["@", "@", ".", ".", "a", "B-", "+", "+4", " ", " ", "(", ")", "-", "0", "7", "12", "255", "256", "٣", "é", "1.2.3.4", "4111 1111 1111 1111", "555-0100", "\n"]
+    for _ in range(20_000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 14)))
+        wanted = [(m.start(), k, m.end()) for k, (p, ok) in plain.items() for m in re.finditer(p, text) if ok(m[0])]
+        found.update(k for _, k, _ in wanted)
+        assert [tuple(s) for s in pii.find_patterns(text)] == sorted(wanted, key=lambda x: (x[0], list(plain).index(x[1]))), text
+    assert found == set(plain)
+
+
+def test_labels_lie_on_the_best_path():
+    draw = np.random.default_rng(8)
+    for _ in range(200):
+        scores = -draw.integers(0, 6, (draw.integers(1, 7), 3)).astype(float)
+        value = lambda path: sum(scores[i, x] for i, x in enumerate(path)) - 4 * sum(a != b for a, b in zip(path, path[1:]))
+        best = max(map(value, itertools.product(range(3), repeat=len(scores))))
+        assert value(language_id.label_words(scores, 4).tolist()) == best
+
+
+def test_training_texts_are_bounded_per_language(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_DOCS", 20)
+    rows = [(i, f"text {i}", "en" if i % 4 else "de") for i in range(2000)] + [(i, "same id", "fr") for i in [5000] * 50 + [5001]] + [(6000, "none", None)]
+    found = language_id.training_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "doc_id", "text", "lang")
+    counts = Counter(lang for lang, _ in found)
+    assert counts["en"] == counts["de"] == 20 and counts["fr"] <= 2 and None not in counts
+
+
 def test_archives_round_trip(spark, scratch):
     tricky = "x\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"
     bodies = {1: "same", 2: "same", 3: None, 4: tricky, 5: "é" * 5000, 6: "", 7: "same"}

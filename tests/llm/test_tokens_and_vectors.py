@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -11,7 +12,7 @@ import corpus_pipeline
 from sylva.llm import byte_bpe, packing, vector_search
 
 FOLDER = os.environ["TOKENIZER_DIR"]
-PARTS = ["the", " ", "  ", "\n", "'s", "don't", "é", "漢字", "🙂", "12", "<|endoftext|>", "<|end", "!", "Σ", "İ", "\x1c", "½", "_a", "Und", "aaaa"]
+PARTS = ["the", " ", "  ", "\n", "'s", "don't", "é", "漢字", "🙂", "12", "<|endoftext|>", "<|end", "!", "Σ", "İ", "\x1c", "½", "_a", "Und", "aaaa", "|", " | ", "||"]
 
 
 def texts():
@@ -81,6 +82,24 @@ def test_search_equals_brute_force(spark):
     assert not got
 
 
+def test_search_with_large_components(spark):
+    vectors = {0: [1.0, 1.0], 1: [70_000.5, 0.0], 2: [90_000.25, 3.0], 3: [-1e12, 5.0], 4: [2.0**40, -(2.0**40)], 5: [2.0**40, -(2.0**40) + 1]}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    whole = {i: [int(np.floor(256 * x)) for x in v] for i, v in vectors.items()}
+    dot = lambda a, b: sum(x * y for x, y in zip(whole[a], whole[b], strict=True))
+    found = vector_search.exact_top_k(table, F.col("vec_id") == 0, k=5).collect()
+    wanted = sorted((-dot(0, i), i) for i in range(1, 6))
+    assert [(-r["score"], r["vec_id"]) for r in sorted(found, key=lambda r: r["rank"])] == wanted
+    with pytest.raises(Exception, match="too large|OverflowError"):
+        vector_search.exact_top_k(table, F.col("vec_id") == 4, k=5).collect()
+
+
+def test_search_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LEAST_ROWS", 16)
+    monkeypatch.setattr(vector_search, "MOST_ROWS", 40)
+    test_search_equals_brute_force(spark)
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     clean = ["the cat and the dog of the house went to the river", "a bird in the tree was singing to the sun all day long"]
     rows = [(i, f"{clean[i % 2]} {i} {' '.join(clean[::-1])}", "en", "s", 1) for i in range(4)]
