@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,10 +31,8 @@ OPEN_SEQUENCES = 4096
 #: Encoded words that are kept between texts.
 CACHED_WORDS = 500_000
 
-#: Runs of letters, and runs of other visible characters; BPE never joins across them.
+#: Runs of letters, and runs of other visible characters.  BPE never joins across them, but keeps endings such as 's together.
 PIECES = re.compile(r"[^\W\d_]+|(?:[^\w\s]|[\d_])+")
-#: With an apostrophe, endings such as 's belong together, so such texts are only cut at blanks.
-CHUNKS = re.compile(r"\S+")
 #: Special tokens, separators that tokenizers count as visible, and letters whose lower case depends on others.
 IRREGULAR = re.compile(r"<\||[\x1c-\x1fİΣ]")
 
@@ -45,26 +44,36 @@ class WordIds(dict[str, bytes]):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
 
     def encode(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in encoded]
 
+    def __missing__(self, word: str) -> bytes:
+        """Encode a new word piece by piece; most share their pieces with others."""
+        if word.isascii() and word.isalpha():  # nothing to normalize or cut
+            ids = array("I", [x.id for x in self.model.tokenize(word)]).tobytes()
+        elif "'" in word or len(pieces := PIECES.findall(word)) < 2:
+            ids = self.encode([word])[0]
+        else:
+            ids = b"".join(map(self.__getitem__, pieces))
+        self[word] = ids
+        return ids
+
     def documents(self, texts: list[str]) -> list[bytes]:
         """Ids of each whole text; texts with irregular characters are encoded in one piece."""
         if len(self) > CACHED_WORDS:
             self.clear()
         words = [self.words(t) for t in texts]
-        new = list({w for x in words if x for w in x if w not in self})
-        self.update(zip(new, self.encode(new), strict=True))
         whole = iter(self.encode([t for t, x in zip(texts, words, strict=True) if x is None]))
-        return [next(whole) if x is None else b"".join([self[w] for w in x]) for x in words]
+        return [next(whole) if x is None else b"".join(map(self.__getitem__, x)) for x in words]
 
     @staticmethod
     def words(text: str) -> list[str] | None:
         if IRREGULAR.search(text) or not unicodedata.is_normalized("NFC", text):
             return None
-        return (CHUNKS if "'" in text else PIECES).findall(text.lower())
+        return text.lower().split()
 
 
 @lru_cache(maxsize=1)
