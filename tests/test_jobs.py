@@ -10,7 +10,7 @@ from sylva import presets as P
 from sylva.operators import evaluation as ev
 from sylva.operators import models as M
 from sylva.operators.tree_routing import route_through_tree
-from sylva.plans import modeling, workflows
+from sylva.plans import modeling, profiles, workflows
 from sylva.streaming import jobs
 
 FIT = """
@@ -53,8 +53,18 @@ def test_experiment_writes_every_table(spark, small_dir, scratch):
     metrics = workflows.cover_experiment_run(spark, small_dir, out_dir=scratch)
     assert metrics.count() == 9
     assert metrics.where("value IS NULL").count() == 0
+    value = {(r["stage"], r["split"], r["metric"]): r["value"] for r in metrics.collect()}
+    lines = spark.read.parquet(f"{small_dir}/cover_observations.parquet").count()
+    parts = {r[0]: r[1] for r in profiles.train_test_split(spark, small_dir).groupBy("split").count().collect()}
+    assert (value["profile", "all", "rows"], value["profile", "all", "columns"]) == (lines, 55)
+    assert {s: value["split", s, "rows"] for s in parts} == parts
     forest = f"{scratch}/forest"
     board = spark.read.parquet(f"{forest}/leaderboard")
+    assert value["forest", "validation", "accuracy"] == board.where("rank = 1").first()["validation_accuracy"]
+    labels = spark.read.parquet(f"{forest}/cells").select("obs_id", P.LABEL)
+    scored = spark.read.parquet(f"{forest}/test_predictions").join(labels, "obs_id")
+    right = scored.where(F.col("prediction") == F.col(P.LABEL)).count() / scored.count()
+    assert abs(value["forest", "test", "accuracy"] - right) < 1e-9
     assert board.count() == 4 and board.where("rank = 1").count() == 1
     assert P.LABEL not in spark.read.parquet(f"{forest}/test_predictions").columns
     for table in ("quarantine", "current_observations", "forest/model_params", "forest/feature_importance"):
