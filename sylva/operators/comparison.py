@@ -93,3 +93,22 @@ def probability_calibration(valid: DataFrame, label: str = P.LABEL) -> DataFrame
             F.avg(F.col("right").cast("double")).alias("accuracy"),
         )
     )
+
+
+def suspect_labels(newest: DataFrame, cells: DataFrame, label: str = P.LABEL, least_models: int = 2) -> DataFrame:
+    """Cells whose surveyed label all models contradict with one voice.
+
+    ``newest`` has one score per cell and model, ``cells`` one row per cell.  At
+    least ``least_models`` models must have scored a cell, and all must predict
+    the same label, one that exists.
+    """
+    votes = newest.groupBy("obs_id").agg(
+        F.count(F.lit(1)).alias("models"), F.min("prediction").alias("prediction"), F.max("prediction").alias("_last")
+    )
+    agreed = votes.where((F.col("models") >= least_models) & (F.col("prediction") == F.col("_last")) & F.col("prediction").isin(P.LABELS))
+    return (
+        cells.select("obs_id", "survey_tile", label)
+        .join(agreed, "obs_id")
+        .where(F.col("prediction") != F.col(label))
+        .select("obs_id", "survey_tile", label, "prediction", "models")
+    )

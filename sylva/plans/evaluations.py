@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sylva.operators import comparison, evaluation as ev
 from sylva import presets as P
-from sylva.plans.common import CURRENT_CTE_SQL, current, output_dir
+from sylva.plans.common import CLEAN_CTE_SQL, CURRENT_CTE_SQL, clean, current, output_dir
 from sylva.sources import read_table
 from sylva.workspace import write_table
 
@@ -43,6 +43,11 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.probability_calibration(valid_scores(spark, data_dir))
 
 
+def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean cells whose label every model's newest score contradicts, for crews to survey again."""
+    return comparison.suspect_labels(ev.latest_predictions(predictions(spark, data_dir)), clean(spark, data_dir))
+
+
 def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest score per cell and model."""
     return ev.latest_predictions(predictions(spark, data_dir))
@@ -263,3 +268,14 @@ SELECT model_name, CAST(len(list_filter(range(1, 10), lambda k: confidence >= k
        CAST(sum(CAST(confidence AS DECIMAL(18, 12))) AS DOUBLE) / count(*) AS mean_confidence, avg(CAST(ok AS INTEGER)) AS accuracy
 FROM c GROUP BY ALL
 """
+
+CONTRADICTED_LABELS_SQL = f"""
+WITH {CLEAN_CTE_SQL},
+newest AS ({NEWEST_SCORES_SQL})
+SELECT obs_id, any_value(c.survey_tile) AS survey_tile, any_value(c.{P.LABEL}) AS {P.LABEL},
+       any_value(n.prediction) AS prediction, count(*) AS models
+FROM newest n JOIN clean c USING (obs_id)
+GROUP BY obs_id
+HAVING count(*) >= 2 AND count(DISTINCT n.prediction) = 1
+   AND any_value(n.prediction) IN (1, 2, 3, 4, 5, 6, 7) AND any_value(n.prediction) <> any_value(c.{P.LABEL})
+"""
