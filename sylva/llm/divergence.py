@@ -1,26 +1,23 @@
 """Quality rules that compare a document's histograms with its language's.
 
 Two histograms describe a text: its characters by class, and its words by
-which common word they are.  A language's reference is the mean histogram of
-the documents written in it.  Text that no reference resembles, by
-Jensen-Shannon distance, is markup debris, word lists or noise.
+which common word they are.  A language's common words are those that most of
+its labelled documents have, and its reference is the mean histogram of these
+documents.  Text that no reference resembles, by Jensen-Shannon distance, is
+markup debris, word lists or noise.
 """
 
 from __future__ import annotations
 
-
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from sylva.llm.common import BLANKS, let, read, stage
 
-#: Frequent function words of each language that has a reference.
-COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "a", "in", "is", "that", "for", "it", "was", "on", "with", "as", "be", "at"],
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf", "für", "ist", "im", "ein"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "qui", "dans", "par"],
-    "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un", "por", "con", "una", "para"],
-}
-WORDS = sorted({w for words in COMMON_WORDS.values() for w in words})
+#: Common words that tell each language's texts from others.
+WORDS_PER_LANGUAGE = 16
+#: A language has a reference if so many documents, and this share of all labelled ones, are written in it.
+MIN_LANGUAGE_DOCS = 10
+MIN_LANGUAGE_SHARE = 0.001
 #: Lower-case letters, blanks, upper-case letters, digits; symbols and the rest follow.
 CLASS_PATTERNS = [r"\p{Ll}", r"\s", r"[\p{L}&&[^\p{Ll}]]", r"\p{N}"]
 SYMBOLS = "#*$%&|<>"
@@ -96,19 +93,47 @@ def class_histogram(text: Column) -> Column:
     return let(F.coalesce(text, F.lit("")), lambda x: step(x, [*CLASS_PATTERNS, f"[{SYMBOLS}]"]))
 
 
-def word_histogram(words: Column) -> Column:
-    """Occurrences of each common word, then of all other words."""
-    known = F.filter(words, lambda w: w.isin([*WORDS, *map(str.capitalize, WORDS), *map(str.upper, WORDS)]))
+def common_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, list[str]]:
+    """The words that most documents of each language have, by language.
+
+    All labelled documents count.  At most ``1 / MIN_LANGUAGE_SHARE`` languages
+    qualify, so few rows reach the driver.
+    """
+    labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL")
+    least = max(MIN_LANGUAGE_DOCS, MIN_LANGUAGE_SHARE * labelled.count())
+    languages = [r["lang"] for r in labelled.groupBy("lang").count().where(F.col("count") >= least).collect()]
+    each = labelled.where(F.col("lang").isin(languages)).select(
+        "lang", F.explode(F.array_distinct(split_words(F.lower("text")))).alias("word")
+    )
+    by_docs = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    top = (
+        each.groupBy("lang", "word")
+        .count()
+        .where(F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
+        .withColumn("rank", F.row_number().over(by_docs))
+        .where(F.col("rank") <= WORDS_PER_LANGUAGE)
+        .collect()
+    )
+    return {lang: sorted(r["word"] for r in top if r["lang"] == lang) for lang in languages}
+
+
+def word_histogram(words: Column, common: list[str]) -> Column:
+    """Occurrences of each ``common`` word, then of all other words."""
+    if not common:
+        return F.array(F.size(words).cast("long"))
+    known = F.filter(words, lambda w: w.isin(sorted({*common, *map(str.capitalize, common), *map(str.upper, common)})))
     joined = F.concat(F.lit("|"), F.lower(F.array_join(known, "||")), F.lit("|"))
     each = lambda s: F.transform(
-        F.array(*[F.lit(f"|{w}|") for w in WORDS]),
+        F.array(*[F.lit(f"|{w}|") for w in common]),
         lambda w: ((F.length(s) - F.length(F.replace(s, w, F.lit("")))) / F.length(w)).cast("long"),
     )
     total = lambda x: F.aggregate(x, F.lit(0).cast("long"), lambda a, b: a + b)
     return let(let(joined, each), lambda x: F.concat(x, F.array(F.size(words).cast("long") - total(x))))
 
 
-def text_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def text_features(
+    docs: DataFrame, common: list[str], id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+) -> DataFrame:
     """Counts and both histograms of every text, one narrow row each."""
     text = F.col(text_col)
     return docs.select(
@@ -120,7 +145,7 @@ def text_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 F.size(w).cast("long").alias("n_words"),
                 F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
                 repeated_words(w).alias("n_repeat_words"),
-                word_histogram(w).alias("words"),
+                word_histogram(w, common).alias("words"),
             ),
         ).alias("w"),
         F.length(F.regexp_replace(F.coalesce(text, F.lit("")), f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
@@ -134,14 +159,14 @@ def text_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
 
 
-def language_references(features: DataFrame) -> dict[str, dict[str, list[float]]]:
+def language_references(features: DataFrame, languages: list[str], n_words: int) -> dict[str, dict[str, list[float]]]:
     """Histogram shares of each language over all its documents that pass the base rules.
 
-    One row per language of ``COMMON_WORDS`` reaches the driver.
+    One row per language reaches the driver.
     """
-    sums = {"classes": len(CLASS_PATTERNS) + 2, "words": len(WORDS) + 1}
+    sums = {"classes": len(CLASS_PATTERNS) + 2, "words": n_words + 1}
     rows = (
-        features.where(F.col("lang").isin(list(COMMON_WORDS)) & ~F.col("base_failed"))
+        features.where(F.col("lang").isin(languages) & ~F.col("base_failed"))
         .groupBy("lang")
         .agg(*[F.array(*[F.sum(F.col(c)[i]) for i in range(n)]).alias(c) for c, n in sums.items()])
         .collect()
@@ -187,15 +212,19 @@ def judge_histograms(
     over ``MAX_REPEAT_PERCENT`` percent of its words, or if a histogram is
     farther than allowed from every language's.  Histograms of texts under
     ``MIN_CLASS_CHARS`` characters or ``MIN_HISTOGRAM_WORDS`` words aren't
-    judged, nor are any where no language has a reference; their distance is
-    NULL.  NULL texts have no words and fail.  Repeated rows are judged alike.
+    judged, nor are texts labelled with a language that too few documents have
+    for a reference, nor any text where no language has one; their distance is NULL.  NULL texts have no words and fail.  Repeated rows are judged alike.
     """
-    features = stage(text_features(docs, id_col, text_col, lang_col), "text-features")
-    references = language_references(features).values()
+    by_language = common_words(docs, text_col, lang_col)
+    common = sorted({w for words in by_language.values() for w in words})
+    features = stage(text_features(docs, common, id_col, text_col, lang_col), "text-features")
+    found = language_references(features, list(by_language), len(common))
+    references = found.values()
+    comparable = F.col("lang").isNull() | F.col("lang").isin(list(found))
 
     def nearest(column: str, guard: Column) -> Column:
         each = [js_distance(F.col(column), r[column]) for r in references]
-        return F.when(guard, F.array_min(F.array(*each))) if each else F.lit(None).cast("double")
+        return F.when(guard & comparable, F.array_min(F.array(*each))) if each else F.lit(None).cast("double")
 
     chars = F.aggregate("classes", F.lit(0).cast("long"), lambda a, b: a + b)
     near = lambda column, most: F.coalesce(F.col(column) <= most, F.lit(True))
