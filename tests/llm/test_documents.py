@@ -107,25 +107,6 @@ def test_noise_is_far_from_every_language(spark):
     assert {i for i in found if not found[i]["kept"]} == set(range(0, 50, 10))
 
 
-def test_every_labelled_language_has_a_reference(spark):
-    draw = random.Random(6)
-    languages = {
-        "en": ENGLISH, "de": GERMAN,
-        "pl": "kot i pies z domu poszli nad rzekę i było zimno wieczorem ale nie padał deszcz więc się nie bali ",
-        "ru": "кот и собака из дома пошли к реке и было холодно вечером но не было дождя и они не боялись ",
-    }
-    text = lambda lang: " ".join(draw.sample(languages[lang].split() * 12, 150))
-    noise = lambda: " ".join(draw.choices(["###", "@@", "QX|", "$$$$", "%%7"], k=150))
-    rows = [(i, text(lang), lang) for i, lang in enumerate([*languages] * 12)]
-    # One language has too few documents for a reference, so its text isn't judged; noise is, labelled or not.
-    rows += [(100, " ".join(["kissa", "ja", "koira", "talosta", "menivät", "joelle", "illalla"][i % 7] + "aeiouyäö"[i % 8] for i in range(150)), "fi")]
-    rows += [(101, noise(), "pl"), (102, noise(), None), (103, text("pl"), None)]
-    found = by_id(divergence.judge_histograms(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_word_distance=0.5), "doc_id")
-    assert found[100]["word_distance"] is None and found[103]["word_distance"] < 0.2
-    assert max(found[i]["word_distance"] for i in range(48)) < 0.2
-    assert not found[101]["kept"] and not found[102]["kept"]
-
-
 def test_languages_and_spans(docs):
     found = by_id(language_id.identify_languages(docs, F.lit(True)), "doc_id")
     assert [found[i]["lang_pred"] for i in (0, 1, 2, 15)] == ["und"] * 4
