@@ -7,6 +7,8 @@ copies, and a correction reloads a cell later with new values; the newest
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +19,23 @@ from sylva.functions import has_invalid_indicator, non_null_strings, set_count
 OBSERVATION_CHECKS = ["measurement_null", "hillshade_range", "label", "wilderness", "soil"]
 
 
+# Lines with all their columns that a task sorts or hashes at a time.
+LINES_PER_TASK = 250_000
+
+
+def dealt_by_cell(feed: DataFrame, lines_per_task: int = LINES_PER_TASK) -> DataFrame:
+    """The feed's lines, dealt out by cell to tasks that grow in number with the lines.
+
+    Stored lines are small and grow many times over when they are read.  What follows
+    works on a cell's lines in one task, so it needs the same memory for any feed.
+    """
+    tasks = max(feed.sparkSession.sparkContext.defaultParallelism, math.ceil(feed.count() / lines_per_task))
+    return feed.repartition(tasks, "obs_id")
+
+
 def dedupe_observations(feed: DataFrame) -> DataFrame:
     """Drop lines that repeat in every column (NULL equal to NULL)."""
-    return feed.distinct()
+    return dealt_by_cell(feed).distinct()
 
 
 def newest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
@@ -34,7 +50,7 @@ def newest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
 
 def current_observations(feed: DataFrame) -> DataFrame:
     """Each cell's newest loaded row; repeats and row order do not matter."""
-    return newest_per_key(feed, ["obs_id"], "loaded_at")
+    return newest_per_key(dealt_by_cell(feed), ["obs_id"], "loaded_at")
 
 
 def _group_ok(cols: list[str]) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sylva import presets as P
-from sylva.operators.observations import newest_per_key
+from sylva.operators.observations import current_observations
 from sylva.workspace import delete_path, path_exists, write_table
 
 DEFAULT_BUCKETS = 64
@@ -100,7 +100,7 @@ class CellUpsert:
             )
 
     def _stage_batch(self, spark: SparkSession, batch: DataFrame, batch_id: int, stage: str) -> None:
-        winners = newest_per_key(batch, ["obs_id"], "loaded_at").select("*", _bucket(self.buckets))
+        winners = current_observations(batch).select("*", _bucket(self.buckets))
         winners = winners.persist()
         try:
             if path_exists(spark, self.target):
@@ -111,7 +111,7 @@ class CellUpsert:
                 touched = [r[0] for r in winners.select(bucket).distinct().collect()]
                 existing = existing.where(F.col(bucket).isin(touched))
                 existing = existing.select(*winners.columns)
-                merged = newest_per_key(existing.unionByName(winners), ["obs_id"], "loaded_at")
+                merged = current_observations(existing.unionByName(winners))
             else:
                 existing = winners.limit(0)
                 merged = winners

@@ -238,3 +238,16 @@ def test_run_starts_stitch_runs_across_blocks(spark):
     for block in (1, 2, 3, 4, 7, 100):
         got = {(r["run_file"], r["line_no"]): r["_run_start"] for r in run_starts(df, block=block).collect()}
         assert got == brute, block
+
+
+def test_tasks_grow_in_number_with_the_feed(spark):
+    lines = spark.range(4000).select(F.col("id").alias("obs_id"), F.lit(1).alias("loaded_at")).unionAll(
+        spark.range(4000).select(F.col("id").alias("obs_id"), F.lit(2).alias("loaded_at"))
+    )
+    dealt = obs.dealt_by_cell(lines, lines_per_task=200)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 40 and sum(sizes) == 8000 and max(sizes) < 400
+    # Neither job deals the lines out again, nor sorts them before they are dealt out.
+    for job in (obs.current_observations, obs.dedupe_observations):
+        plan = job(lines)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]
