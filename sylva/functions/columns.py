@@ -47,13 +47,18 @@ def first_set_index(cols: Sequence[str]) -> Column:
 
 
 def set_count(cols: Sequence[str]) -> Column:
-    """Number of indicators equal to 1 (NULL counts as 0)."""
-    return sum(F.coalesce((F.col(c) == 1).cast("int"), F.lit(0)) for c in cols)
+    """Number of indicators equal to 1 (NULL counts as 0).
+
+    The indicators are counted as one array.  A term for each of them makes the
+    generated method too long for the JVM to compile, and it is then interpreted.
+    """
+    return F.lit(len(cols)) - F.size(F.array_remove(F.array(*cols), F.lit(1)))
 
 
 def has_invalid_indicator(cols: Sequence[str]) -> Column:
     """True when some indicator holds a value other than 0, 1 or NULL."""
-    return F.greatest(*[F.coalesce(~F.col(c).isin(0, 1), F.lit(False)) for c in cols])
+    valid = F.array(F.lit(0), F.lit(1), F.lit(None).cast("int"))
+    return F.size(F.array_except(F.array(*cols), valid)) > 0
 
 
 def non_null_strings(*items: Column) -> Column:

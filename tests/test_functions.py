@@ -1,11 +1,14 @@
 """Column expressions checked exhaustively against plain Python rules."""
 
 import itertools
+import re
 
 from pyspark.sql import functions as F
 
+from sylva import presets as P
 from sylva.functions import first_set_index, has_invalid_indicator, non_null_strings, recode, set_count
 from sylva.functions.columns import digits_to, hash_threshold, strip_one_cr
+from sylva.operators.observations import observation_reasons
 
 VALUES = [None, 0, 1, 2]
 
@@ -61,3 +64,12 @@ def test_hash_threshold_values():
     assert hash_threshold(0.9) == "e6666666"
     assert hash_threshold(0.1) == "19999999"
     assert hash_threshold(0.5) == "80000000"
+
+
+def test_checks_of_all_indicators_fit_a_method_that_the_jvm_compiles(spark, capsys):
+    columns = ", ".join(f"{c} int" for c in [*P.MEASUREMENTS, *P.RAW_REGION_COLS, *P.RAW_SOIL_COLS, P.LABEL])
+    feed = spark.createDataFrame([], columns).select("*", observation_reasons().alias("reasons"))
+    feed.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM interprets methods of more than 8,000 bytes, however often they run.
+    assert sizes and max(sizes) <= 8_000
