@@ -31,11 +31,12 @@ def fill_missing(gaps: DataFrame, cells: DataFrame, group: str = P.SOIL_INDEX, f
     typical = group_medians(cells, group, features)
     # One row per group, so both are small whatever the number of cells.
     own = typical.where(F.col(group).isNotNull()).withColumnRenamed("medians", "_own")
-    overall = typical.where(F.col(group).isNull()).agg(F.first("medians").alias("_all")).first()["_all"] or [None] * len(features)
-    joined = gaps.join(F.broadcast(own), group, "left")
+    overall = typical.where(F.col(group).isNull()).agg(F.first("medians").alias("_all"))
+    # Joined in the same job, so that Spark counts the cells' values once for both.
+    joined = gaps.join(F.broadcast(own), group, "left").crossJoin(F.broadcast(overall))
     values = [
-        F.coalesce(F.get("_own", i), F.lit(x).cast("double")).cast(gaps.schema[c].dataType)
-        for i, (c, x) in enumerate(zip(features, overall, strict=True))
+        F.coalesce(F.get("_own", F.lit(i)), F.get("_all", F.lit(i))).cast(gaps.schema[c].dataType)
+        for i, c in enumerate(features)
     ]
     filled = non_null_strings(*[F.when(F.col(c).isNull() & x.isNotNull(), F.lit(c)) for c, x in zip(features, values, strict=True)])
     columns = [F.coalesce(F.col(c), x).alias(c) for c, x in zip(features, values, strict=True)]

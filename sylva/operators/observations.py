@@ -8,6 +8,8 @@ copies, and a correction reloads a cell later with new values; the newest
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,7 +56,9 @@ def current_observations(feed: DataFrame) -> DataFrame:
 
 
 def _group_ok(cols: list[str]) -> Column:
-    return (set_count(cols) == 1) & ~has_invalid_indicator(cols)
+    """Whether a single 1 is left when zeros and NULLs are taken away."""
+    values = F.array(*[F.coalesce(F.col(c), F.lit(0)) for c in cols])
+    return F.array_remove(values, F.lit(0)) == F.array(F.lit(1))
 
 
 def observation_reasons(
@@ -63,16 +67,8 @@ def observation_reasons(
 ) -> Column:
     """Names of the failed checks of a feed row, in check order, each once."""
     checks = [
-        ("measurement_null", F.greatest(*[F.col(c).isNull() for c in P.MEASUREMENTS])),
-        (
-            "hillshade_range",
-            F.greatest(
-                *[
-                    F.coalesce(~F.col(c).between(0, 255), F.lit(False))
-                    for c in P.HILLSHADES
-                ]
-            ),
-        ),
+        ("measurement_null", reduce(or_, [F.col(c).isNull() for c in P.MEASUREMENTS])),
+        ("hillshade_range", F.greatest(*[~F.col(c).between(0, 255) for c in P.HILLSHADES])),
         ("label", F.coalesce(~F.col(P.LABEL).between(1, 7), F.lit(True))),
         ("wilderness", ~_group_ok(region_cols)),
         ("soil", ~_group_ok(soil_cols)),

@@ -64,6 +64,18 @@ def test_gaps_are_filled_by_group(spark):
     assert (alone["a"], alone["b"], alone["filled"]) == (None, None, [])
 
 
+def test_filling_counts_values_in_the_job_that_uses_them(spark):
+    cells = spark.createDataFrame([(1, 0.0, 1), (2, 0.0, 3)], "id int, soil double, a int")
+    gaps = spark.createDataFrame([(3, 0.0, None)], "id int, soil double, a int")
+    context = spark.sparkContext
+    context.setJobGroup("filling", "no job may start before the result is asked for")
+    try:
+        fill_missing(gaps, cells, "soil", ["a"])
+        assert not context.statusTracker().getJobIdsForGroup("filling")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_balanced_weights(spark):
     rows = spark.createDataFrame([(x,) for x in [1.0, 1.0, 1.0, 1.0, 2.0, 2.0]], "Cover_Type double")
     assert {tuple(r) for r in class_weights(rows).collect()} == {(1.0, 4, 0.75), (2.0, 2, 1.5)}

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sylva import presets as P
 from sylva.functions import first_set_index, has_invalid_indicator, non_null_strings, recode, set_count
 from sylva.functions.columns import digits_to, hash_threshold, strip_one_cr
-from sylva.operators.observations import observation_reasons
+from sylva.operators.observations import _group_ok, observation_reasons
+from sylva.operators.reshape import compact_observations
 
 VALUES = [None, 0, 1, 2]
 
@@ -66,10 +67,17 @@ def test_hash_threshold_values():
     assert hash_threshold(0.5) == "80000000"
 
 
-def test_checks_of_all_indicators_fit_a_method_that_the_jvm_compiles(spark, capsys):
-    columns = ", ".join(f"{c} int" for c in [*P.MEASUREMENTS, *P.RAW_REGION_COLS, *P.RAW_SOIL_COLS, P.LABEL])
-    feed = spark.createDataFrame([], columns).select("*", observation_reasons().alias("reasons"))
-    feed.explain("codegen")
+def test_checks_of_all_columns_fit_a_method_that_the_jvm_compiles(spark, capsys):
+    columns = ", ".join(f"{c} int" for c in ["obs_id", *P.MEASUREMENTS, *P.RAW_REGION_COLS, *P.RAW_SOIL_COLS, P.LABEL])
+    feed, reasons = spark.createDataFrame([], columns), observation_reasons()
+    feed.select("*", reasons.alias("reasons")).explain("codegen")
+    compact_observations(feed.where(reasons == F.array(F.lit("measurement_null")))).explain("codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     # The JVM interprets methods of more than 8,000 bytes, however often they run.
-    assert sizes and max(sizes) <= 8_000
+    assert len(sizes) >= 2 and max(sizes) <= 8_000
+
+
+def test_a_group_is_well_formed_with_a_single_one(spark):
+    rows = list(itertools.product(VALUES, repeat=4))
+    got = spark.createDataFrame(rows, "a int, b int, c int, d int").select("*", _group_ok(["a", "b", "c", "d"])).collect()
+    assert all(r[4] == (sorted(v for v in r[:4] if v) == [1]) for r in got) and len(got) == len(rows)
