@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sylva.operators import models as M
 from sylva.operators.deep_trees import TreePipeline
 from sylva.operators.subtrees import Mass, best_cuts, category_cuts
+from sylva.operators.tuning import accuracy_of, expand_grid, holdout_search
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +43,30 @@ def test_no_statistics_of_deep_nodes_are_gathered_by_sparks_learner(rows, monkey
     assert forest.totalNumNodes == sum(t.numNodes for t in forest.trees)
 
 
+@pytest.mark.parametrize("trees", [None, 4])
+def test_accuracy_is_measured_without_loading_the_trees(rows, trees):
+    learner = M.decision_tree(maxDepth=20, maxBins=40) if trees is None else M.random_forest(numTrees=trees)
+    grown = M.build_pipeline(["x", "y", "kind"], learner, 10).grow(rows.where("id % 3 > 0"))
+    held_out, model = rows.where("id % 3 = 0"), grown.to_model()
+    assert grown.accuracies(held_out, [(20, 0.0)]) == pytest.approx([accuracy_of(model, held_out)])
+    assert grown.accuracies(held_out.limit(0), [(20, 0.0)]) == [0.0]
+
+
+def test_one_growth_serves_all_points_that_end_their_trees_earlier(rows, monkeypatch):
+    fit, held_out = rows.where("id % 3 > 0"), rows.where("id % 3 = 0")
+    grid = {"maxDepth": [1, 20], "minInfoGain": [0.0, 0.05]}
+
+    def make(point):
+        return M.build_pipeline(["x", "y", "kind"], M.decision_tree(maxBins=40, **point), 10)
+
+    alone = [accuracy_of(make(point).fit(fit), held_out) for point in expand_grid(grid)]
+    growths, grow = [], TreePipeline.grow
+    monkeypatch.setattr(TreePipeline, "grow", lambda self, df: growths.append(self.getStages()[-1].getMaxDepth()) or grow(self, df))
+    result = holdout_search(make, grid, fit, held_out, fit)
+    assert result.validation_accuracy == pytest.approx(alone)
+    assert growths.count(20) == 2  # for all points, and for the winner
+
+
 def test_cuts_match_trying_every_one():
     rng = np.random.default_rng(3)
     node, code, label = rng.integers(0, 4, 60), rng.integers(0, 9, 60), rng.integers(0, 3, 60)
