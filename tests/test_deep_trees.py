@@ -50,6 +50,10 @@ def test_accuracy_is_measured_without_loading_the_trees(rows, trees):
     held_out, model = rows.where("id % 3 = 0"), grown.to_model()
     assert grown.accuracies(held_out, [(20, 0.0)]) == pytest.approx([accuracy_of(model, held_out)])
     assert grown.accuracies(held_out.limit(0), [(20, 0.0)]) == [0.0]
+    if trees:
+        forest = model.stages[-1]
+        sizes = {"num_trees": trees, "total_nodes": forest.totalNumNodes, "max_tree_depth": max(t.depth for t in forest.trees)}
+        assert M.forest_summary(grown) == sizes
 
 
 def test_one_growth_serves_all_points_that_end_their_trees_earlier(rows, monkeypatch):
