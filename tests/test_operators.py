@@ -1,6 +1,7 @@
 """Edge cases of the operators on small tables built here, odd rows included."""
 
 import datetime
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from sylva.operators import reshape
 from sylva.operators import run_logs
 from sylva.operators import sampling
 from sylva.operators.models import rank_importances
+from sylva.sources import read_table
 
 
 def test_first_set_index_and_set_names(spark):
@@ -251,3 +253,9 @@ def test_tasks_grow_in_number_with_the_feed(spark):
     for job in (obs.current_observations, obs.dedupe_observations):
         plan = job(lines)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]
+
+
+def test_cleaning_shuffles_positions_instead_of_indicators(spark, small_dir, capsys):
+    obs.clean_observations(read_table(spark, small_dir, "cover_observations")).explain("formatted")
+    widths = re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)
+    assert widths and max(map(int, widths)) < 20
