@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from sylva.operators import models as M
-from sylva.operators.deep_trees import TreePipeline
+from sylva.operators.deep_trees import TreePipeline, load_trees
 from sylva.operators.subtrees import Mass, best_cuts, category_cuts
 from sylva.operators.tuning import accuracy_of, expand_grid, holdout_search
 
@@ -56,6 +56,26 @@ def test_accuracy_is_measured_without_loading_the_trees(rows, trees):
         assert M.forest_summary(grown) == sizes
 
 
+@pytest.mark.parametrize("trees", [None, 4])
+def test_stored_trees_score_like_the_loaded_model(spark, rows, scratch, trees, monkeypatch):
+    learner = M.decision_tree(maxDepth=20, maxBins=40) if trees is None else M.random_forest(numTrees=trees)
+    pipeline = M.build_pipeline(["x", "y", "kind"], learner, 10, "keep")
+    grown = pipeline.train(rows.where("id % 3 > 0 and kind < 6"))
+    grown.save(f"{scratch}/model")
+    model = PipelineModel.load(f"{scratch}/model")
+    assert grown.importances() == pytest.approx(model.stages[-1].featureImportances.toArray().tolist())
+    # Scoring loads no tree, and knows a missing value and a category that training had not.
+    monkeypatch.setattr(type(grown), "to_model", None)
+    asked = rows.drop("Cover_Type").withColumn("y", F.when(F.col("id") % 5 > 0, F.col("y")))
+    wanted = {r["id"]: r for r in M.predict_proba(model, asked, ["id", "y"]).collect()}
+    for stored in (grown, load_trees(spark, f"{scratch}/model")):
+        found = {r["id"]: r for r in M.predict_proba(stored, asked, ["id", "y"]).collect()}
+        assert len(found) == len(wanted) == 7 * 1024
+        for i, r in found.items():
+            assert (r["y"], r["prediction"]) == (wanted[i]["y"], wanted[i]["prediction"])
+            assert r["probability"] == pytest.approx(wanted[i]["probability"])
+
+
 def test_one_growth_serves_all_points_that_end_their_trees_earlier(rows, monkeypatch):
     fit, held_out = rows.where("id % 3 > 0"), rows.where("id % 3 = 0")
     grid = {"maxDepth": [1, 20], "minInfoGain": [0.0, 0.05]}
