@@ -76,6 +76,11 @@ def test_stored_trees_score_like_the_loaded_model(spark, rows, scratch, trees, m
             assert r["probability"] == pytest.approx(wanted[i]["probability"])
 
 
+def test_leaves_are_grown_in_several_tasks(rows):
+    trees = M.build_pipeline(["x", "y", "kind"], M.random_forest(numTrees=4), 10).grow(rows)
+    assert trees.grown.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_one_growth_serves_all_points_that_end_their_trees_earlier(rows, monkeypatch):
     fit, held_out = rows.where("id % 3 > 0"), rows.where("id % 3 = 0")
     grid = {"maxDepth": [1, 20], "minInfoGain": [0.0, 0.05]}
